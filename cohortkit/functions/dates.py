@@ -46,5 +46,5 @@ def dob_text_year(c: Column) -> Column:
     y = F.regexp_extract(c, DOB_TEXT_PATTERN, 1)
     m = F.regexp_extract(c, DOB_TEXT_PATTERN, 2)
     d = F.regexp_extract(c, DOB_TEXT_PATTERN, 3)
-    real = F.try_to_date(F.concat_ws("-", y, m, d), F.lit("yyyy-MM-dd"))
+    real = F.try_to_date(F.concat_ws("-", y, m, d), "yyyy-MM-dd")
     return F.when((parts != "") & real.isNotNull(), y.cast("int"))
