@@ -10,7 +10,6 @@ yields the same table.
 from __future__ import annotations
 
 import datetime as _dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +23,7 @@ from cohortkit.operators.versions import (
     manifest_versions,
     state_with_eligibility,
 )
-from cohortkit.session import path_exists, write_marker
-from cohortkit.sinks.publish import rename
+from cohortkit.sinks.versioned import VersionedTable
 from cohortkit.sources.tables import Tables
 
 AS_OF = _dt.datetime(2019, 1, 1, 0, 0, 0)
@@ -86,65 +84,36 @@ def cohort_changes(manifest: DataFrame, edits: DataFrame, t1, t2) -> DataFrame:
 
 
 class ConsentStore:
-    """The merged consent manifest kept as a stored table under ``path``.
+    """The merged consent manifest kept as a stored, versioned table under ``path``.
 
-    Each merge writes a complete new version into a private folder, renames it to
-    ``v<n>`` and then records ``n`` as current. A stop before the rename leaves the previous
-    version current; a stop after it is picked up by the next merge, which reads the newest
-    complete version. Either way no edit is lost or applied twice, because the merge rule
-    is idempotent.
+    State rows are versions (deleted ids kept as tombstones with their delete time), so a
+    later merge of older edits can neither resurrect a deleted id nor undo a newer change,
+    and merging the same edits twice yields the same state.
     """
 
     STATE_COLUMNS = ["consent_id", "time", "from_edit", "op", *CONTENT]
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def _versions(self) -> list[int]:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(hpath):
-            return []
-        out = []
-        for st in fs.listStatus(hpath):
-            name = st.getPath().getName()
-            if name.startswith("v") and name[1:].isdigit() and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append(int(name[1:]))
-        return sorted(out)
-
-    def _state(self) -> DataFrame | None:
-        versions = self._versions()
-        if not versions:
-            return None
-        return self.spark.read.parquet(f"{self.path}/v{versions[-1]}")
+        self.table = VersionedTable(spark, path)
 
     def initialise(self, manifest: DataFrame) -> None:
-        if self._versions():
-            return
-        self._write(latest_versions(manifest_versions(manifest)), 0)
+        if not self.table.versions():
+            self.table.write_next(latest_versions(manifest_versions(manifest)).select(*self.STATE_COLUMNS))
 
     def merge(self, edits: DataFrame) -> None:
-        state = self._state()
+        state = self.table.read()
         if state is None:
             raise RuntimeError("initialise the store with the consent manifest first")
         merged = latest_versions(state.select(*self.STATE_COLUMNS).unionByName(edit_versions(edits)))
-        self._write(merged, self._versions()[-1] + 1)
-
-    def _write(self, df: DataFrame, n: int) -> None:
-        staging = f"{self.path}/_staging-{uuid.uuid4().hex}"
-        df.select(*self.STATE_COLUMNS).write.parquet(staging)
-        rename(self.spark, staging, f"{self.path}/v{n}")
-        write_marker(self.spark, f"{self.path}/_CURRENT", str(n))
+        self.table.write_next(merged.select(*self.STATE_COLUMNS))
 
     def current(self) -> DataFrame:
         """The live consent manifest: one row per id not deleted."""
-        state = self._state()
-        return state.where(F.col("op") != "delete").select("consent_id", *CONTENT, F.col("time").alias("updated_at"))
-
-    def exists(self) -> bool:
-        return path_exists(self.spark, self.path)
+        return (
+            self.table.read()
+            .where(F.col("op") != "delete")
+            .select("consent_id", *CONTENT, F.col("time").alias("updated_at"))
+        )
 
 
 def consent_manifest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
