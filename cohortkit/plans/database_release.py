@@ -212,23 +212,30 @@ def release_dimensions(spark: SparkSession, release_dir: str) -> DataFrame:
     )
 
 
+def release_folder(spark: SparkSession, root: str | None, release_date: str | None) -> str:
+    """``<root>/<release_date>``; a fresh folder under the checkpoint folder when no root is given."""
+    root = root or fresh_work_dir(spark, "releases")
+    release_date = release_date or _dt.date.today().isoformat()
+    return f"{root.rstrip('/')}/{release_date}"
+
+
 def release_study(
     spark: SparkSession,
     data_dir: str,
     study: DatabaseStudy,
     root: str | None = None,
     release_date: str | None = None,
+    release_dir: str | None = None,
 ) -> DataFrame:
-    """Build, check and write one study's release under ``<root>/<release_date>/``.
+    """Build, check and write one study's release under ``<root>/<release_date>/`` (or the
+    given ``release_dir``).
 
     Raises ``ReleaseCheckError`` (and writes nothing) when a check fails. Returns the
     written tables' dimensions, read back from the files.
     """
     t = Tables(spark, data_dir)
     policy = load_policy(t.release_policy, study.name)
-    root = root or fresh_work_dir(spark, "releases")
-    release_date = release_date or _dt.date.today().isoformat()
-    release_dir = f"{root.rstrip('/')}/{release_date}"
+    release_dir = release_dir or release_folder(spark, root, release_date)
     run_release(spark, study.name, release_tables(t, study, policy), study_checks(t, study), release_dir)
     return release_dimensions(spark, release_dir)
 
@@ -268,16 +275,22 @@ def null_patno_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return null_patno(Tables(spark, data_dir), ["Admire", "Arctic", "CLLClear", "CLLFlair", "CLLFlair/CLLClear"])
 
 
-def admire_release(spark: SparkSession, data_dir: str, root: str | None = None, release_date: str | None = None) -> DataFrame:
-    return release_study(spark, data_dir, ADMIRE, root, release_date)
+def admire_release(
+    spark: SparkSession, data_dir: str, root: str | None = None, release_date: str | None = None, release_dir: str | None = None
+) -> DataFrame:
+    return release_study(spark, data_dir, ADMIRE, root, release_date, release_dir)
 
 
-def arctic_release(spark: SparkSession, data_dir: str, root: str | None = None, release_date: str | None = None) -> DataFrame:
-    return release_study(spark, data_dir, ARCTIC, root, release_date)
+def arctic_release(
+    spark: SparkSession, data_dir: str, root: str | None = None, release_date: str | None = None, release_dir: str | None = None
+) -> DataFrame:
+    return release_study(spark, data_dir, ARCTIC, root, release_date, release_dir)
 
 
-def clear_release(spark: SparkSession, data_dir: str, root: str | None = None, release_date: str | None = None) -> DataFrame:
-    return release_study(spark, data_dir, CLEAR, root, release_date)
+def clear_release(
+    spark: SparkSession, data_dir: str, root: str | None = None, release_date: str | None = None, release_dir: str | None = None
+) -> DataFrame:
+    return release_study(spark, data_dir, CLEAR, root, release_date, release_dir)
 
 
 # Reference statements (DuckDB dialect) stating what the queries above return -------------

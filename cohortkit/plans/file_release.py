@@ -77,6 +77,7 @@ class FileStudyRelease:
         self.t = Tables(spark, data_dir)
         self._landed: LandedFiles | None = None
         self._policy: Policy | None = None
+        self.snapshot_dir: str | None = None
 
     # landing ---------------------------------------------------------------------------
     @property
@@ -245,17 +246,19 @@ class FileStudyRelease:
         return out
 
     # the whole job -----------------------------------------------------------------------
-    def run(self, root: str | None = None, release_date: str | None = None) -> DataFrame:
+    def run(self, root: str | None = None, release_date: str | None = None, release_dir: str | None = None) -> DataFrame:
         spark = self.spark
-        root = root or fresh_work_dir(spark, "releases")
-        release_date = release_date or _dt.date.today().isoformat()
-        release_dir = f"{root.rstrip('/')}/{release_date}"
+        if release_dir is None:
+            root = root or fresh_work_dir(spark, "releases")
+            release_date = release_date or _dt.date.today().isoformat()
+            release_dir = f"{root.rstrip('/')}/{release_date}"
         work_dir = fresh_work_dir(spark, f"release-{self.study.name}")
         landed = self.landed_tables()
         write_audit_tsv(table_dimensions(landed), f"{work_dir}/reports/dimensions")
         write_audit_tsv(missingness_profile(landed), f"{work_dir}/reports/missingness")
         write_audit_tsv(self.participant_manifest(), f"{work_dir}/reports/participant_manifest")
         staged = stage_tables(spark, self.release_tables(), work_dir)
+        self.snapshot_dir = f"{work_dir}/snapshot"
         raise_on_violations(spark, self.study.name, self.checks(staged), work_dir)
         if self.policy.review:
             write_audit_tsv(self.review_values(staged), f"{work_dir}/reports/free_text_review")
@@ -386,12 +389,16 @@ def cll210_genomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return FileStudyRelease(spark, data_dir, CLL210).genomes()
 
 
-def rialto_release(spark: SparkSession, data_dir: str, root: str | None = None, release_date: str | None = None) -> DataFrame:
-    return FileStudyRelease(spark, data_dir, RIALTO).run(root, release_date)
+def rialto_release(
+    spark: SparkSession, data_dir: str, root: str | None = None, release_date: str | None = None, release_dir: str | None = None
+) -> DataFrame:
+    return FileStudyRelease(spark, data_dir, RIALTO).run(root, release_date, release_dir)
 
 
-def cll210_release(spark: SparkSession, data_dir: str, root: str | None = None, release_date: str | None = None) -> DataFrame:
-    return FileStudyRelease(spark, data_dir, CLL210).run(root, release_date)
+def cll210_release(
+    spark: SparkSession, data_dir: str, root: str | None = None, release_date: str | None = None, release_dir: str | None = None
+) -> DataFrame:
+    return FileStudyRelease(spark, data_dir, CLL210).run(root, release_date, release_dir)
 
 
 def cll210_free_text_review(spark: SparkSession, data_dir: str) -> DataFrame:
