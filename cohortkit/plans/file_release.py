@@ -20,7 +20,7 @@ from cohortkit.operators.checks import tab_newline_violations, violations
 from cohortkit.operators.cohort import filter_to_cohort
 from cohortkit.operators.policy import Policy, apply_policy, load_policy
 from cohortkit.operators.profile import distinct_values, missingness_profile, table_dimensions
-from cohortkit.session import fresh_work_dir
+from cohortkit.session import checkpoint_root, fresh_work_dir
 from cohortkit.sinks.publish import publish_tables, raise_on_violations, stage_tables
 from cohortkit.sinks.text import write_audit_tsv
 from cohortkit.sinks.verify import assert_export_matches, export_check
@@ -76,7 +76,10 @@ class FileStudyRelease:
         self.study = study
         self.t = Tables(spark, data_dir)
         self._landed: LandedFiles | None = None
+        self._landed_tables: dict[str, DataFrame] | None = None
         self._policy: Policy | None = None
+        self._crosswalk: DataFrame | None = None
+        self._manifest: DataFrame | None = None
         self.snapshot_dir: str | None = None
 
     # landing ---------------------------------------------------------------------------
@@ -87,7 +90,16 @@ class FileStudyRelease:
         return self._landed
 
     def landed_tables(self) -> dict[str, DataFrame]:
-        return self.landed.tables()
+        """The study's landed tables, parsed once per job into a snapshot under the shared
+        checkpoint folder. The crosswalk, the manifest and every release table read the
+        snapshot, so raw lines are split once, and each later plan stays small."""
+        if self._landed_tables is None:
+            self.stage_landing(fresh_work_dir(self.spark, f"landing-{self.study.name}"))
+        return self._landed_tables
+
+    def stage_landing(self, work_dir: str) -> None:
+        """Parse every landed table once into a text snapshot that all later steps read."""
+        self._landed_tables = stage_tables(self.spark, self.landed.tables(), f"{work_dir}/landed")
 
     @property
     def policy(self) -> Policy:
@@ -103,6 +115,14 @@ class FileStudyRelease:
 
     # participants ------------------------------------------------------------------------
     def crosswalk(self) -> DataFrame:
+        """Distinct participant identifiers; checkpointed once per job because every release
+        table and the manifest use it (its size is the number of participants)."""
+        if self._crosswalk is None:
+            checkpoint_root(self.spark)
+            self._crosswalk = self._build_crosswalk().checkpoint()
+        return self._crosswalk
+
+    def _build_crosswalk(self) -> DataFrame:
         parts = []
         for name, df in self.landed_tables().items():
             df = self._renamed(name, df)
@@ -138,6 +158,13 @@ class FileStudyRelease:
         return self.t.consent_manifest.where(F.col("trial") == self.study.name)
 
     def participant_manifest(self) -> DataFrame:
+        """Crosswalk full-outer-joined to the study's consent rows; checkpointed once per job."""
+        if self._manifest is None:
+            checkpoint_root(self.spark)
+            self._manifest = self._build_manifest().checkpoint()
+        return self._manifest
+
+    def _build_manifest(self) -> DataFrame:
         xw = self.crosswalk().withColumnRenamed("trialno", "xw_trialno")
         consent = self.consent().select(
             F.col("trialno").alias("c_trialno"),
@@ -253,6 +280,7 @@ class FileStudyRelease:
             release_date = release_date or _dt.date.today().isoformat()
             release_dir = f"{root.rstrip('/')}/{release_date}"
         work_dir = fresh_work_dir(spark, f"release-{self.study.name}")
+        self.stage_landing(work_dir)
         landed = self.landed_tables()
         write_audit_tsv(table_dimensions(landed), f"{work_dir}/reports/dimensions")
         write_audit_tsv(missingness_profile(landed), f"{work_dir}/reports/missingness")

@@ -54,12 +54,53 @@ class DuplicateHeaderError(ValueError):
 
 @dataclass
 class LandedFiles:
-    """Parsed lines of a set of raw pipe files, with their headers."""
+    """Raw lines of a set of pipe files with their headers; tables are parsed on demand."""
 
-    lines: DataFrame  # file_name, table_name, line_no, fields, n_fields, n_header_fields, header
+    raw_lines: DataFrame  # file_name, line_no, line
     headers: DataFrame  # file_name, table_name, header (array<string>), n_header_fields
     header_rows: list  # collected headers: small, one per file
 
+    def files_of(self, table: str) -> list[str]:
+        return sorted(r.file_name for r in self.header_rows if r.table_name == table)
+
+    def parsed(self, files: list[str] | None = None, columns: list[str] | None = None) -> DataFrame:
+        """Data lines split into fields, with their file's header:
+        ``file_name, table_name, line_no, fields, n_fields, n_header_fields, header, idx``.
+
+        With ``files``, only those files' lines are read and parsed (the filter reaches the
+        Parquet scan, so other tables' lines are never split). With ``columns``, ``idx``
+        holds each column's 1-based position in the line's own header (0 when absent),
+        worked out once per file on the driver."""
+        lines = self.raw_lines if files is None else self.raw_lines.where(F.col("file_name").isin(files))
+        data = lines.where(F.col("line_no") > 1).select("file_name", "line_no", split_fields(F.col("line")).alias("fields"))
+        # The headers are already on the driver (one row per file); shipping them back as a
+        # broadcast avoids rescanning the lines for line 1.
+        wanted = [r for r in self.header_rows if files is None or r.file_name in set(files)]
+        cols = columns or []
+        header_side = self.raw_lines.sparkSession.createDataFrame(
+            [
+                (r.file_name, r.table_name, list(r.header), r.n_header_fields, [list(r.header).index(c) + 1 if c in r.header else 0 for c in cols])
+                for r in wanted
+            ],
+            "file_name string, table_name string, header array<string>, n_header_fields int, idx array<int>",
+        )
+        if len(wanted) <= MAX_BROADCAST_FILES:
+            header_side = F.broadcast(header_side)
+        return data.join(header_side, "file_name", "inner").select(
+            "file_name",
+            "table_name",
+            "line_no",
+            "fields",
+            F.size("fields").cast("int").alias("n_fields"),
+            "n_header_fields",
+            "header",
+            "idx",
+        )
+
+    @property
+    def lines(self) -> DataFrame:
+        return self.parsed()
+
     def catalog(self) -> DataFrame:
         """``table_name, column_name, ordinal``: each table's columns in landing order.
 
@@ -83,10 +124,7 @@ class LandedFiles:
         return seen
 
     def n_files(self, table: str) -> int:
-        return sum(1 for r in self.header_rows if r.table_name == table)
-
-    def accepted(self) -> DataFrame:
-        return self.lines.where(F.col("n_fields") == F.col("n_header_fields"))
+        return len(self.files_of(table))
 
     def quarantine(self) -> DataFrame:
         """``file_name, line_no, n_fields, n_header_fields`` of lines that do not fit their header."""
@@ -97,24 +135,27 @@ class LandedFiles:
     def table(self, table: str) -> DataFrame:
         """One landed table: every column as text, stacked by name across files.
 
-        Fields are unquoted once per line into an array; each column then picks its element
-        by the position of its name in the line's own header (absent names give NULL).
+        Each column first picks its raw field by the position of its name in the line's own
+        header (absent names give NULL), then is unquoted; unused columns are pruned before
+        any unquoting happens.
         """
-        rows = self.accepted().where(F.col("table_name") == table).select(
-            F.transform("fields", field_value).alias("vals"), "header"
+        names = self.columns(table)
+        rows = self.parsed(self.files_of(table), names).where(F.col("n_fields") == F.col("n_header_fields"))
+        raw = rows.select(
+            *[
+                F.when(F.col("idx")[i] > 0, F.element_at(F.col("fields"), F.greatest(F.col("idx")[i], F.lit(1)))).alias(f"c{i}")
+                for i in range(len(names))
+            ]
         )
-        cols = []
-        for name in self.columns(table):
-            pos = F.array_position(F.col("header"), F.lit(name)).cast("int")
-            cols.append(F.when(pos > 0, F.element_at(F.col("vals"), F.greatest(pos, F.lit(1)))).alias(name))
-        return rows.select(*cols)
+        return raw.select(*[field_value(F.col(f"c{i}")).alias(name) for i, name in enumerate(names)])
 
     def tables(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in self.table_names()}
 
 
 def land_lines(lines: DataFrame, name_filter: str | None = None) -> LandedFiles:
-    """Parse raw lines of pipe files (optionally only files whose name contains ``name_filter``).
+    """Read the headers of raw pipe-file lines (optionally only files whose name contains
+    ``name_filter``); tables are parsed lazily from the returned object.
 
     Raises ``DuplicateHeaderError`` when a header names a field twice.
     """
@@ -130,19 +171,4 @@ def land_lines(lines: DataFrame, name_filter: str | None = None) -> LandedFiles:
         if len(set(r.header)) != len(r.header):
             dup = sorted({h for h in r.header if r.header.count(h) > 1})
             raise DuplicateHeaderError(f"{r.file_name}: header repeats {dup}")
-    data = lines.where(F.col("line_no") > 1).select(
-        "file_name", "line_no", split_fields(F.col("line")).alias("fields")
-    )
-    header_side = headers.select("file_name", "table_name", "header", "n_header_fields")
-    if len(header_rows) <= MAX_BROADCAST_FILES:
-        header_side = F.broadcast(header_side)
-    parsed = data.join(header_side, "file_name", "inner").select(
-        "file_name",
-        "table_name",
-        "line_no",
-        "fields",
-        F.size("fields").cast("int").alias("n_fields"),
-        "n_header_fields",
-        "header",
-    )
-    return LandedFiles(parsed, headers, header_rows)
+    return LandedFiles(lines, headers, header_rows)
