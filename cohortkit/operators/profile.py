@@ -56,40 +56,27 @@ def missingness_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 def approx_distinct_profile(tables: Mapping[str, DataFrame], rsd: float = 0.01) -> DataFrame:
     """``table_name, column_name, n_rows, n_null, n_distinct_approx``.
 
-    Distinct counts use HyperLogLog++ sketches (``approx_count_distinct``), merged across
-    partitions in constant memory per column, so they scale to any table size. With the
-    default relative standard deviation of 1%, the 5% error bound is five deviations wide.
+    Each table is unpivoted to ``(column_name, value)`` and aggregated by column name, so a
+    single HyperLogLog++ sketch definition serves every column: the sketch state per group
+    is fixed (a few kilobytes), partial sketches are merged across partitions, and the plan
+    does not grow with the number of columns. With a relative standard deviation of 1% the
+    5% error bound is five deviations wide.
     """
     parts = []
     for name, df in tables.items():
-        aggs = [F.count(F.lit(1)).alias("__rows")]
-        for i, c in enumerate(df.columns):
-            aggs.append(F.count_if(F.col(_q(c)).isNull()).alias(f"n{i}"))
-            aggs.append(F.approx_count_distinct(F.col(_q(c)), rsd).alias(f"d{i}"))
-        wide = df.agg(*aggs)
-        long = wide.select(
+        long = df.select(
             F.explode(
-                F.array(
-                    *[
-                        F.struct(
-                            F.lit(c).alias("column_name"),
-                            F.col(f"n{i}").alias("n_null"),
-                            F.col(f"d{i}").cast("double").alias("n_distinct_approx"),
-                        )
-                        for i, c in enumerate(df.columns)
-                    ]
-                )
-            ).alias("kv"),
-            "__rows",
-        )
+                F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(_q(c)).cast("string").alias("value")) for c in df.columns])
+            ).alias("kv")
+        ).select("kv.column_name", "kv.value")
         parts.append(
-            long.select(
-                F.lit(name).alias("table_name"),
-                "kv.column_name",
-                F.col("__rows").alias("n_rows"),
-                "kv.n_null",
-                "kv.n_distinct_approx",
+            long.groupBy("column_name")
+            .agg(
+                F.count(F.lit(1)).alias("n_rows"),
+                F.count_if(F.col("value").isNull()).alias("n_null"),
+                F.approx_count_distinct("value", rsd).cast("double").alias("n_distinct_approx"),
             )
+            .select(F.lit(name).alias("table_name"), "column_name", "n_rows", "n_null", "n_distinct_approx")
         )
     return _stack(parts)
 

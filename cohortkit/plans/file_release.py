@@ -348,11 +348,11 @@ def base_projections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rialto_table_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return table_dimensions(FileStudyRelease(spark, data_dir, RIALTO).landed_tables())
+    return table_dimensions(FileStudyRelease(spark, data_dir, RIALTO).landed.tables())
 
 
 def rialto_missingness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return missingness_profile(FileStudyRelease(spark, data_dir, RIALTO).landed_tables())
+    return missingness_profile(FileStudyRelease(spark, data_dir, RIALTO).landed.tables())
 
 
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
