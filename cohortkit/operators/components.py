@@ -2,41 +2,49 @@
 
 Every node starts labelled with itself; each round, a node takes the smallest label among
 itself and its neighbours (a join of edges to labels, then a ``min`` aggregation that Spark
-combines on every mapper, so a very high-degree node is reduced before the shuffle). Rounds
-repeat until no label changes, which takes as many rounds as the widest component's
-diameter; a shortcut step (each node adopts its label's label) shrinks that to about the
-logarithm of the diameter. Each round's labels are checkpointed into the shared checkpoint folder, which cuts
-the growing lineage and lets a lost executor recompute only the last round.
+combines on every mapper, so a very high-degree node is reduced before the shuffle), then
+adopts its label's own label (a shortcut that halves long chains). Rounds repeat until no
+label changes, about the logarithm of the widest component's diameter.
+
+Each round's labels are written once as a table in the shared work folder and read back:
+this cuts the lineage (a lost executor recomputes at most one round) without computing a
+round twice, and the written ``changed`` flag answers the convergence test with a cheap scan.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortkit.session import fresh_work_dir
+
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(spark: SparkSession, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """``node, cluster`` for every node of ``edges(src, dst)``; cluster is the smallest node
     label (byte order) of the node's component."""
+    work = fresh_work_dir(spark, "components")
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    nodes = both.select(F.col("src").alias("node")).distinct()
-    labels = nodes.select("node", F.col("node").alias("cluster")).checkpoint()
-    for _ in range(max_rounds):
+    both.where(F.col("src") != F.col("dst")).distinct().write.parquet(f"{work}/edges")
+    both = spark.read.parquet(f"{work}/edges")
+    # Start from the smallest neighbour (or self), which is round one for free.
+    first = both.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("m"))
+    first.select("node", F.least("node", "m").alias("cluster")).write.parquet(f"{work}/round-0")
+    labels = spark.read.parquet(f"{work}/round-0")
+    for n in range(1, max_rounds + 1):
         offers = both.join(labels.select(F.col("node").alias("src"), F.col("cluster").alias("offer")), "src").select(
             F.col("dst").alias("node"), "offer"
         )
         best = offers.groupBy("node").agg(F.min("offer").alias("offer"))
-        propagated = labels.join(best, "node", "left").select(
-            "node", F.least(F.col("cluster"), F.coalesce(F.col("offer"), F.col("cluster"))).alias("cluster")
+        prop = labels.join(best, "node", "left").select(
+            "node", F.col("cluster").alias("old"), F.least("cluster", F.coalesce("offer", "cluster")).alias("cluster")
+        )
+        parent = prop.select(F.col("node").alias("cluster"), F.col("cluster").alias("grand"))
+        updated = prop.join(parent, "cluster", "left").select(
+            "node", "old", F.least("cluster", F.coalesce("grand", "cluster")).alias("cluster")
         )
-        # Shortcut: adopt the label of your label, which halves long chains every round.
-        parent = propagated.select(F.col("node").alias("cluster"), F.col("cluster").alias("grand"))
-        updated = propagated.join(parent, "cluster", "left").select(
-            "node", F.least(F.col("cluster"), F.coalesce(F.col("grand"), F.col("cluster"))).alias("cluster")
-        ).checkpoint()
-        changed = updated.join(labels.withColumnRenamed("cluster", "old"), "node").where(F.col("cluster") != F.col("old"))
-        if changed.isEmpty():
-            return updated
-        labels = updated
+        updated.select("node", "cluster", (F.col("cluster") != F.col("old")).alias("changed")).write.parquet(f"{work}/round-{n}")
+        written = spark.read.parquet(f"{work}/round-{n}")
+        if written.where("changed").limit(1).count() == 0:
+            return written.select("node", "cluster")
+        labels = written.select("node", "cluster")
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

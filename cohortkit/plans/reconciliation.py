@@ -143,7 +143,7 @@ def identifier_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     edges = identifier_edges(t)
     nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
-    labels = connected_components(edges)
+    labels = connected_components(spark, edges)
     # Nodes whose only edges are self-loops are their own cluster.
     labelled = nodes.join(labels, "node", "left").select("node", F.coalesce("cluster", "node").alias("cluster"))
     sizes = labelled.groupBy("cluster").agg(

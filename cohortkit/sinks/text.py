@@ -30,10 +30,16 @@ def as_text_columns(df: DataFrame) -> DataFrame:
     return df.select([_as_text(F.col(f"`{f.name}`"), f.dataType).alias(f.name) for f in df.schema.fields])
 
 
-def write_release_tsv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Tab-separated text with a header line per part file, no quoting, NULL as empty."""
+def write_release_tsv(df: DataFrame, path: str, mode: str = "errorifexists", order_by: list[str] | None = None) -> None:
+    """Tab-separated text with a header line per part file, no quoting, NULL as empty.
+
+    Row order is unspecified unless ``order_by`` is given, which adds a global sort (a range
+    shuffle) before the write."""
+    text = as_text_columns(df)
+    if order_by:
+        text = text.orderBy(*order_by)
     (
-        as_text_columns(df)
+        text
         .write.mode(mode)
         .option("sep", "\t")
         .option("header", True)

@@ -141,3 +141,13 @@ def read_workbooks(spark: SparkSession, folder: str, origin_prefix: str | None =
         raw = F.when((pos > 0) & (F.size("cells") >= pos), F.element_at("cells", F.greatest(pos, F.lit(1))))
         out.append(F.when(raw.isin("", "NA"), F.lit(None).cast("string")).otherwise(raw).alias(name))
     return data.select(*out)
+
+
+def land_workbooks(spark: SparkSession, folder: str, target: str, fmt: str = "parquet", origin_prefix: str | None = None) -> None:
+    """Convert every workbook under ``folder`` into one table at ``target``: Parquet, or
+    pipe-separated text with a header (the layout the clinical file landing reads)."""
+    df = read_workbooks(spark, folder, origin_prefix)
+    if fmt == "parquet":
+        df.write.mode("errorifexists").parquet(target)
+    else:
+        df.write.mode("errorifexists").option("sep", "|").option("header", True).option("nullValue", "").csv(target)
