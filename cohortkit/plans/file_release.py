@@ -20,7 +20,7 @@ from cohortkit.operators.checks import tab_newline_violations, violations
 from cohortkit.operators.cohort import filter_to_cohort
 from cohortkit.operators.policy import Policy, apply_policy, load_policy
 from cohortkit.operators.profile import distinct_values, missingness_profile, table_dimensions
-from cohortkit.session import checkpoint_root, fresh_work_dir
+from cohortkit.session import fresh_work_dir, materialize
 from cohortkit.sinks.publish import publish_tables, raise_on_violations, stage_tables
 from cohortkit.sinks.text import write_audit_tsv
 from cohortkit.sinks.verify import assert_export_matches, export_check
@@ -115,11 +115,10 @@ class FileStudyRelease:
 
     # participants ------------------------------------------------------------------------
     def crosswalk(self) -> DataFrame:
-        """Distinct participant identifiers; checkpointed once per job because every release
-        table and the manifest use it (its size is the number of participants)."""
+        """Distinct participant identifiers, written once per job because every release table
+        and the manifest use it (its size is the number of participants)."""
         if self._crosswalk is None:
-            checkpoint_root(self.spark)
-            self._crosswalk = self._build_crosswalk().checkpoint()
+            self._crosswalk = materialize(self.spark, self._build_crosswalk(), f"crosswalk-{self.study.name}")
         return self._crosswalk
 
     def _build_crosswalk(self) -> DataFrame:
@@ -158,10 +157,9 @@ class FileStudyRelease:
         return self.t.consent_manifest.where(F.col("trial") == self.study.name)
 
     def participant_manifest(self) -> DataFrame:
-        """Crosswalk full-outer-joined to the study's consent rows; checkpointed once per job."""
+        """Crosswalk full-outer-joined to the study's consent rows, written once per job."""
         if self._manifest is None:
-            checkpoint_root(self.spark)
-            self._manifest = self._build_manifest().checkpoint()
+            self._manifest = materialize(self.spark, self._build_manifest(), f"manifest-{self.study.name}")
         return self._manifest
 
     def _build_manifest(self) -> DataFrame:

@@ -75,3 +75,14 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+
+
+def materialize(spark: SparkSession, df, purpose: str):
+    """Write ``df`` once as a table under the shared checkpoint folder and read it back.
+
+    Unlike ``DataFrame.checkpoint`` on an unpersisted frame, this computes the plan a single
+    time; like it, the result has no lineage, so a lost executor re-reads the table.
+    """
+    path = fresh_work_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
