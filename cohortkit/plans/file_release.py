@@ -71,9 +71,13 @@ def _suffix(table: str, study: FileStudy) -> str:
 class FileStudyRelease:
     """Lazy pieces of one file-backed study's release over one data folder."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, study: FileStudy):
+    def __init__(self, spark: SparkSession, data_dir: str, study: FileStudy, stage: bool = True):
+        """``stage``: parse the raw files once into a snapshot that later steps read (best
+        when whole tables are written); without it every step parses lazily and Catalyst
+        prunes the parse to the columns it uses (best for audits that read a few columns)."""
         self.spark = spark
         self.study = study
+        self.stage = stage
         self.t = Tables(spark, data_dir)
         self._landed: LandedFiles | None = None
         self._landed_tables: dict[str, DataFrame] | None = None
@@ -94,7 +98,10 @@ class FileStudyRelease:
         checkpoint folder. The crosswalk, the manifest and every release table read the
         snapshot, so raw lines are split once, and each later plan stays small."""
         if self._landed_tables is None:
-            self.stage_landing(fresh_work_dir(self.spark, f"landing-{self.study.name}"))
+            if self.stage:
+                self.stage_landing(fresh_work_dir(self.spark, f"landing-{self.study.name}"))
+            else:
+                self._landed_tables = self.landed.tables()
         return self._landed_tables
 
     def stage_landing(self, work_dir: str) -> None:

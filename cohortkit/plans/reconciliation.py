@@ -44,8 +44,8 @@ def release_trialnos(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]
     return {
         "admire": harvest_trialnos(dbr.release_tables(t, ADMIRE)),
         "arctic": harvest_trialnos(dbr.release_tables(t, ARCTIC)),
-        "cll210": harvest_trialnos(FileStudyRelease(spark, data_dir, CLL210).release_tables()),
-        "rialto": harvest_trialnos(FileStudyRelease(spark, data_dir, RIALTO).release_tables()),
+        "cll210": harvest_trialnos(FileStudyRelease(spark, data_dir, CLL210, stage=False).release_tables()),
+        "rialto": harvest_trialnos(FileStudyRelease(spark, data_dir, RIALTO, stage=False).release_tables()),
     }
 
 

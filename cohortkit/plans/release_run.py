@@ -143,7 +143,7 @@ def release_leak_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     parts += _policy_findings(spark, "Admire", admire, load_policy(t.release_policy, "Admire"), lambda n: SOURCE_OF.get(n))
 
     for spec in (RIALTO, CLL210):
-        job = FileStudyRelease(spark, data_dir, spec)
+        job = FileStudyRelease(spark, data_dir, spec, stage=False)
         ok_consent = consent.where((F.col("trial") == spec.name) & is_eligible())
         ok_people = job.crosswalk().join(ok_consent.select("trialno"), "trialno", "left_semi").select("person_id")
         ok_patientids = ok_consent.select("patientid")

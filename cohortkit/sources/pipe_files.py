@@ -37,10 +37,15 @@ def split_fields(line: Column) -> Column:
 
 
 def field_value(raw: Column) -> Column:
-    """Unquote a raw field and map empty text and 'NA' to NULL."""
-    quoted = raw.rlike(r'^"(?:[^"]++|"")*+"$')
+    """Unquote a raw field and map empty text and 'NA' to NULL.
+
+    A raw field that starts and ends with '"' is a quoted field (the splitter only returns
+    such a field for a properly closed quote); its doubled quotes become single quotes. The
+    NULL test looks at the raw text, so the unquoted value is built once.
+    """
+    quoted = raw.startswith('"') & raw.endswith('"') & (F.length(raw) >= 2)
     text = F.when(quoted, F.regexp_replace(F.substring(raw, F.lit(2), F.length(raw) - 2), '""', '"')).otherwise(raw)
-    return F.when((text == "") | (text == "NA"), F.lit(None).cast("string")).otherwise(text)
+    return F.when(raw.isin("", "NA", '""', '"NA"'), F.lit(None).cast("string")).otherwise(text)
 
 
 def table_name_of(file_name: Column) -> Column:
@@ -73,6 +78,9 @@ class LandedFiles:
         worked out once per file on the driver."""
         lines = self.raw_lines if files is None else self.raw_lines.where(F.col("file_name").isin(files))
         data = lines.where(F.col("line_no") > 1).select("file_name", "line_no", split_fields(F.col("line")).alias("fields"))
+        # Every field of a line is unquoted once, into an array the columns index into, so a
+        # column is a small lookup however many times later filters mention it.
+        data = data.withColumn("vals", F.transform("fields", field_value))
         # The headers are already on the driver (one row per file); shipping them back as a
         # broadcast avoids rescanning the lines for line 1.
         wanted = [r for r in self.header_rows if files is None or r.file_name in set(files)]
@@ -95,6 +103,7 @@ class LandedFiles:
             "n_header_fields",
             "header",
             "idx",
+            "vals",
         )
 
     @property
@@ -133,21 +142,17 @@ class LandedFiles:
         )
 
     def table(self, table: str) -> DataFrame:
-        """One landed table: every column as text, stacked by name across files.
-
-        Each column first picks its raw field by the position of its name in the line's own
-        header (absent names give NULL), then is unquoted; unused columns are pruned before
-        any unquoting happens.
-        """
+        """One landed table: every column as text, stacked by name across files. Each column
+        picks its value by the position of its name in the line's own header (absent names
+        give NULL)."""
         names = self.columns(table)
         rows = self.parsed(self.files_of(table), names).where(F.col("n_fields") == F.col("n_header_fields"))
-        raw = rows.select(
+        return rows.select(
             *[
-                F.when(F.col("idx")[i] > 0, F.element_at(F.col("fields"), F.greatest(F.col("idx")[i], F.lit(1)))).alias(f"c{i}")
-                for i in range(len(names))
+                F.when(F.col("idx")[i] > 0, F.element_at(F.col("vals"), F.greatest(F.col("idx")[i], F.lit(1)))).alias(name)
+                for i, name in enumerate(names)
             ]
         )
-        return raw.select(*[field_value(F.col(f"c{i}")).alias(name) for i, name in enumerate(names)])
 
     def tables(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in self.table_names()}
