@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from cohortkit.functions import compose_trialno, dob_text_year, eligibility, unpack_trialno
 from cohortkit.operators.checks import tab_newline_violations, violations
 from cohortkit.operators.cohort import filter_to_cohort
+from cohortkit.operators.joins import full_outer_join
 from cohortkit.operators.policy import Policy, apply_policy, load_policy
 from cohortkit.operators.profile import distinct_values, missingness_profile, table_dimensions
 from cohortkit.session import fresh_work_dir, materialize
@@ -180,7 +181,7 @@ class FileStudyRelease:
             "outstanding_consent_query",
             "partial_consent",
         )
-        joined = xw.join(consent, xw["xw_trialno"] == consent["c_trialno"], "full")
+        joined = full_outer_join(xw, consent, "xw_trialno", "c_trialno")
         sequenced = (
             self.t.sequencing_manifest.where(F.col("patientid").isNotNull())
             .select(F.col("patientid").alias("__seq"))

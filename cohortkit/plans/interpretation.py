@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.functions import is_germline
+from cohortkit.operators.joins import full_outer_join
 from cohortkit.plans.file_release import RIALTO, FileStudyRelease
 from cohortkit.session import fresh_work_dir
 from cohortkit.sinks.publish import stage_tables
@@ -98,7 +99,7 @@ def matched_samples(genomes: DataFrame) -> DataFrame:
     germ = is_germline(F.col("sample_id"))
     g = genomes.where(germ).select(F.col("trialno").alias("g_trialno"), F.col("sample_well").alias("germlineSampleId"))
     t = genomes.where(~germ).select(F.col("trialno").alias("t_trialno"), F.col("sample_well").alias("tumourSampleId"))
-    pairs = g.join(t, g["g_trialno"] == t["t_trialno"], "full")
+    pairs = full_outer_join(g, t, "g_trialno", "t_trialno")
     return pairs.select(
         F.coalesce("g_trialno", "t_trialno").alias("individualId"), "germlineSampleId", "tumourSampleId"
     )
