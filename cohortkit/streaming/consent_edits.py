@@ -7,14 +7,17 @@ dropped for arriving late; the state therefore holds one entry per edit key and
 consent id, which is what the result needs.
 
 Output uses update mode into ``foreachBatch``: every micro-batch writes its changed ids into
-``<output>/updates/batch=<id>``, overwriting that one folder, so a batch replayed after a
-failure rewrites the same files. State and progress live in the checkpoint folder, so a
-restart resumes where it stopped and the final result is the same. The current result is
-the row from the highest batch per id.
+``<output>/updates/batch=<id>/attempt=<uuid>``. A batch replayed after a failure computes the
+same rows from the checkpointed state and writes them as another attempt, so nothing is
+overwritten. State and progress live in the checkpoint folder, so a restart resumes where it
+stopped and the final result is the same. The current result is, per id, the row from the
+highest batch.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -63,7 +66,9 @@ def start(
     result = latest_edit_stream(edits)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output_dir}/updates/batch={batch_id}")
+        # A replayed batch writes a second attempt folder with the same rows; nothing is
+        # overwritten or deleted, and the reader treats attempts of one batch as equal.
+        batch.write.mode("errorifexists").parquet(f"{output_dir}/updates/batch={batch_id}/attempt=a{uuid.uuid4().hex}")
 
     writer = result.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(write_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -73,7 +78,7 @@ def start(
 def read_state(spark: SparkSession, output_dir: str) -> DataFrame:
     """The current result: per id, the row written by the highest batch."""
     updates = spark.read.parquet(f"{output_dir}/updates")
-    w = Window.partitionBy("consent_id").orderBy(F.col("batch").desc())
+    w = Window.partitionBy("consent_id").orderBy(F.col("batch").desc(), F.col("attempt").desc())
     latest = updates.withColumn("__rank", F.row_number().over(w)).where(F.col("__rank") == 1)
     return latest.select("consent_id", "e.edited_at", *[f"e.{c}" for c in EDIT_COLUMNS], "n_edits")
 
