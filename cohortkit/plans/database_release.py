@@ -35,10 +35,11 @@ from cohortkit.plans.studies import (
     ARCTIC,
     CLEAR,
     TREAT_MONTH_COLUMNS,
+    TREAT_SPEC,
+    TRIALNO_SPEC,
     DatabaseStudy,
-    rand_release_columns,
+    rand_spec,
     study_forms,
-    treat_release_columns,
 )
 from cohortkit.session import fresh_work_dir
 from cohortkit.sinks.publish import run_release
@@ -93,11 +94,9 @@ def release_tables(t: Tables, study: DatabaseStudy, policy: dict | None = None)
     """The study's release tables, lazily; the study's column policy applied last."""
     patnos = cohort_patnos(t, study).select("patno")
     genomes = linked_genomes(t, study) if study.genome_key == "patno" else consented_genomes(t, study)
-    rand = filter_to_cohort(study_forms(t.rand_forms, study), patnos, "patno").select(
-        rand_release_columns(study.race_name)
-    )
-    treat = filter_to_cohort(study_forms(t.treat_cycles, study), patnos, "patno").select(treat_release_columns())
-    trialno = cohort_patnos(t, study).select("trialno", "patno", F.lit(True).alias("v5_addition"))
+    rand = rand_spec(study.race_name).project(filter_to_cohort(study_forms(t.rand_forms, study), patnos, "patno"))
+    treat = TREAT_SPEC.project(filter_to_cohort(study_forms(t.treat_cycles, study), patnos, "patno"))
+    trialno = TRIALNO_SPEC.project(cohort_patnos(t, study))
     tables = {"genomes": genomes, "rand": rand, "treat": treat, "trialno": trialno}
     if policy is not None:
         tables = {name: apply_policy(df, policy, SOURCE_OF[name]) for name, df in tables.items()}

@@ -9,69 +9,61 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.functions import birth_year, mid_month_date
-
-# Treatment-form month texts and the release date columns built from them.
-TREAT_MONTH_COLUMNS = {
-    "chemocycddate": "chemocycddaten",
-    "chemocycsdate": "chemocycsdaten",
-    "chemocycedate": "chemocycedaten",
-    "chemoedate": "chemoedaten",
-}
-
-# Release layout of the treatment table, in order. Free-text "other" fields are kept in the
-# layout but blanked, so identifying narrative never leaves the source.
-TREAT_LAYOUT = [
-    "patno",
-    "chemog",
-    "chemotype",
-    "chemocycrec",
-    "chemocycran",
-    "chemonotg",
-    "chemonotgoth",
-    "chemocycddate",
-    "chemocycsdate",
-    "chemocycedate",
-    "chemomod",
-    "othtx",
-    "pcp",
-    "pcpname",
-    "pcpnameoth",
-    "pcpnotg",
-    "pcpnotgoth",
-    "chemocont",
-    "chemoedate",
-    "chemoereas",
-    "chemoereasoth",
-]
-TREAT_MASKED = ["chemonotgoth", "pcpnameoth", "pcpnotgoth", "chemoereasoth"]
-
-
-def treat_release_columns() -> list[Column]:
-    cols = []
-    for name in TREAT_LAYOUT:
-        if name in TREAT_MONTH_COLUMNS:
-            cols.append(mid_month_date(F.col(TREAT_MONTH_COLUMNS[name])).alias(name))
-        elif name in TREAT_MASKED:
-            cols.append(F.lit(None).cast("string").alias(name))
-        else:
-            cols.append(F.col(name))
-    return cols
-
-
-def rand_release_columns(race_name: str = "racef03") -> list[Column]:
-    """Randomisation layout: the birth date is generalised to its year; initials and health
+from cohortkit.operators.spec import TableSpec, constant, keep, mask, mid_month, rename, year
+
+# Treatment form: month texts become mid-month dates, and the free-text "other" fields are
+# kept in the layout but blanked, so identifying narrative never leaves the source.
+TREAT_SPEC = TableSpec(
+    "treat",
+    "treat_cycles",
+    (
+        keep("patno"),
+        keep("chemog"),
+        keep("chemotype"),
+        keep("chemocycrec"),
+        keep("chemocycran"),
+        keep("chemonotg"),
+        mask("chemonotgoth"),
+        mid_month("chemocycddate", "chemocycddaten"),
+        mid_month("chemocycsdate", "chemocycsdaten"),
+        mid_month("chemocycedate", "chemocycedaten"),
+        keep("chemomod"),
+        keep("othtx"),
+        keep("pcp"),
+        keep("pcpname"),
+        mask("pcpnameoth"),
+        keep("pcpnotg"),
+        mask("pcpnotgoth"),
+        keep("chemocont"),
+        mid_month("chemoedate", "chemoedaten"),
+        keep("chemoereas"),
+        mask("chemoereasoth"),
+    ),
+)
+
+# Month-text source columns of the treatment form.
+TREAT_MONTH_COLUMNS = {c.name: c.source for c in TREAT_SPEC.columns if c.kind == "mid_month"}
+
+
+def rand_spec(race_name: str = "racef03") -> TableSpec:
+    """Randomisation form: the birth date is generalised to its year; initials and health
     number are never selected."""
-    return [
-        F.col("patno"),
-        birth_year(F.col("dob")).alias("yobf03"),
-        F.col("sexf03"),
-        F.col("racef03").alias(race_name),
-        F.col("trialnof03"),
-    ]
+    race = keep("racef03") if race_name == "racef03" else rename(race_name, "racef03")
+    return TableSpec(
+        "rand", "rand_forms", (keep("patno"), year("yobf03", "dob"), keep("sexf03"), race, keep("trialnof03"))
+    )
+
+
+# Link table released with a marker of the appending release it belongs to.
+TRIALNO_SPEC = TableSpec(
+    "trialno", "trialno_links", (keep("trialno"), keep("patno"), constant("v5_addition", True, "boolean"))
+)
+
+# Flair randomisation form: key renamed, birth year only.
+FLAIR_RAND_SPEC = TableSpec("randf04", "rand_forms", (keep("patno"), year("yob", "dob"), rename("sexf04", "sexf03")))
 
 
 @dataclass(frozen=True)
