@@ -23,6 +23,7 @@ CASES = {
     "cohort_key_duplicates": (dbr.cohort_key_duplicates, dbr.COHORT_KEY_DUPLICATES_SQL),
     "null_patno_violations": (dbr.null_patno_violations, dbr.NULL_PATNO_VIOLATIONS_SQL),
     "consent_eligibility": (ca.consent_eligibility, ca.CONSENT_ELIGIBILITY_SQL),
+    "cohort_overlap": (ca.cohort_overlap, ca.COHORT_OVERLAP_SQL),
     "cohort_counts_by_trial": (ca.cohort_counts_by_trial, ca.COHORT_COUNTS_BY_TRIAL_SQL),
     "consent_genome_coverage": (ca.consent_genome_coverage, ca.CONSENT_GENOME_COVERAGE_SQL),
     "consent_query_backlog": (ca.consent_query_backlog, ca.CONSENT_QUERY_BACKLOG_SQL),
