@@ -107,7 +107,7 @@ class FileStudyRelease:
 
     def stage_landing(self, work_dir: str) -> None:
         """Parse every landed table once into a text snapshot that all later steps read."""
-        self._landed_tables = stage_tables(self.spark, self.landed.tables(), f"{work_dir}/landed")
+        self._landed_tables = self.landed.stage(f"{work_dir}/landed")
 
     @property
     def policy(self) -> Policy:

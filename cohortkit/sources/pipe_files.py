@@ -84,12 +84,14 @@ class LandedFiles:
         # The headers are already on the driver (one row per file); shipping them back as a
         # broadcast avoids rescanning the lines for line 1.
         wanted = [r for r in self.header_rows if files is None or r.file_name in set(files)]
-        cols = columns or []
+
+        def positions(r) -> list[int]:
+            # Without explicit columns, each file gets positions for its own table's columns.
+            cols = columns if columns is not None else self.columns(r.table_name)
+            return [list(r.header).index(c) + 1 if c in r.header else 0 for c in cols]
+
         header_side = self.raw_lines.sparkSession.createDataFrame(
-            [
-                (r.file_name, r.table_name, list(r.header), r.n_header_fields, [list(r.header).index(c) + 1 if c in r.header else 0 for c in cols])
-                for r in wanted
-            ],
+            [(r.file_name, r.table_name, list(r.header), r.n_header_fields, positions(r)) for r in wanted],
             "file_name string, table_name string, header array<string>, n_header_fields int, idx array<int>",
         )
         if len(wanted) <= MAX_BROADCAST_FILES:
@@ -157,6 +159,23 @@ class LandedFiles:
     def tables(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in self.table_names()}
 
+    def stage(self, path: str) -> dict[str, DataFrame]:
+        """Parse all accepted lines of all tables in one job into a snapshot partitioned by
+        table name, and return each table as a projection of its partition."""
+        accepted = self.parsed().where(F.col("n_fields") == F.col("n_header_fields"))
+        accepted.select("table_name", "vals", "idx").write.partitionBy("table_name").parquet(path)
+        snapshot = self.raw_lines.sparkSession.read.parquet(path)
+        out = {}
+        for name in self.table_names():
+            rows = snapshot.where(F.col("table_name") == name)
+            out[name] = rows.select(
+                *[
+                    F.when(F.col("idx")[i] > 0, F.element_at(F.col("vals"), F.greatest(F.col("idx")[i], F.lit(1)))).alias(c)
+                    for i, c in enumerate(self.columns(name))
+                ]
+            )
+        return out
+
 
 def land_lines(lines: DataFrame, name_filter: str | None = None) -> LandedFiles:
     """Read the headers of raw pipe-file lines (optionally only files whose name contains
