@@ -68,19 +68,19 @@ def stage_tables(spark: SparkSession, tables: Mapping[str, DataFrame], work_dir:
 
 
 def raise_on_violations(spark: SparkSession, study: str, found: DataFrame | None, work_dir: str) -> None:
-    """Persist the full violation report; raise with a per-check summary when it is non-empty."""
+    """Evaluate all checks in one job, as a per-check summary (bounded by checks, tables and
+    columns); when it is non-empty, write the full violation report and raise."""
     if found is None:
         return
-    report = f"{work_dir}/violations"
-    found.write.mode("errorifexists").parquet(report)
-    written = spark.read.parquet(report)
     summary = (
-        written.groupBy("check", "table_name", "column_name")
+        found.groupBy("check", "table_name", "column_name")
         .agg(F.sum("n").alias("n"))
         .orderBy("check", "table_name", "column_name")
         .collect()
     )
     if summary:
+        report = f"{work_dir}/violations"
+        found.write.mode("errorifexists").parquet(report)
         raise ReleaseCheckError(study, [tuple(r) for r in summary], report)
 
 
