@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -29,10 +30,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this must be storage every executor can reach; the job never invents a
-    local folder. The setting is read from the session; callers (such as tests) set it
-    when it is unset.
+    local folder there. The setting is read from the session; callers (such as tests) set
+    it when it is unset. Only a local-mode session without the setting gets a fresh local
+    folder, since all its tasks run on one machine.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A local session runs on one machine, so a fresh local folder is shared by all of
+        # its tasks; it is set on the session so every later job uses the same one.
+        root = tempfile.mkdtemp(prefix="cohortkit-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a shared folder before running jobs "
