@@ -170,3 +170,31 @@ def test_free_text_review(spark, small_dir):
                     want[(name, col, v)] += 1
     got = {(r.table_name, r.column_name, r.value): r.n_rows for r in fr.cll210_free_text_review(spark, small_dir).collect()}
     assert got == dict(want)
+
+
+def test_sample_entities_match_python(spark, small_dir):
+    release = fr.FileStudyRelease(spark, small_dir, fr.RIALTO).release_tables()
+    genomes = [r.asDict() for r in release["genomes"].collect()]
+    baseline = [r.asDict() for r in release[ie.BASELINE].collect()]
+
+    def partners(t):
+        return [b for b in baseline if t is not None and b["TrialNo"] == t] or [None]
+
+    want_g, want_t = Counter(), Counter()
+    for g in genomes:
+        germ = g["sample_id"] is not None and "_GL" in g["sample_id"]
+        for b in partners(g["trialno"]):
+            if germ:
+                want_g[(g["trialno"], g["sample_well"], g["sample_id"], "RTH", "SALIVA", "ORAGENE", "DNA", "CLL",
+                        b["sample_sal_date"] if b else None)] += 1
+            else:
+                cells = b["BMT_CLLCells"] if b else None
+                try:
+                    content = float(cells) if cells is not None else None
+                except ValueError:
+                    content = None
+                want_t[(g["trialno"], g["sample_well"], g["sample_id"], "RTH", g["sample_id"], "CLL", "HAEMONC",
+                        "CHRONIC_LYMPHOCYTIC_LEUKAEMIA", "PRIMARY", "BLOOD", "EDTA", "NA",
+                        b["sample_40_date"] if b else None, content)] += 1
+    assert Counter(tuple(r) for r in ie.germline_samples_entity(spark, small_dir).collect()) == want_g
+    assert Counter(tuple(r) for r in ie.tumour_samples_entity(spark, small_dir).collect()) == want_t

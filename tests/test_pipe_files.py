@@ -157,3 +157,15 @@ def test_components_brute_force(spark, small_dir):
     for node, root in want.items():
         assert got[node].cluster == root
         assert got[node].cluster_size == sizes[root]
+
+
+def test_landing_summary_and_catalog_match_python(spark, small_dir, scratch_dir):
+    lines = read_rows(small_dir, "rialto_lines")
+    tables, _ = land(lines)
+    files = Counter(r["file_name"].rsplit("/", 1)[-1][:-4] for r in lines if r["line_no"] == 1)
+    got = {r.table_name: (r.n_files, r.n_rows, r.n_cols) for r in fr.clinical_file_landing(spark, small_dir, f"{scratch_dir}/land").collect()}
+    assert got == {n: (files[n], len(rows), len(cols)) for n, (cols, rows) in tables.items()}
+    cat = {(r.table_name, r.column_name): r.ordinal for r in fr.column_catalog(spark, small_dir).collect()}
+    assert cat == {(n, c): i + 1 for n, (cols, _) in tables.items() for i, c in enumerate(cols)}
+    proj = {r.table_name: (r.column_list, r.n_columns) for r in fr.base_projections(spark, small_dir).collect()}
+    assert proj == {n: (", ".join(cols), len(cols)) for n, (cols, _) in tables.items()}
