@@ -23,6 +23,7 @@ from cohortkit.operators.versions import (
     manifest_versions,
     state_with_eligibility,
 )
+from cohortkit.session import fresh_work_dir
 from cohortkit.sinks.versioned import VersionedTable
 from cohortkit.sources.tables import Tables
 
@@ -116,9 +117,15 @@ class ConsentStore:
         )
 
 
-def consent_manifest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def consent_manifest_upsert(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
+    """Merge the edit log into the stored consent manifest (a fresh store under the shared
+    checkpoint folder unless ``store_path`` names an existing one) and return its current
+    state."""
     t = Tables(spark, data_dir)
-    return upserted_manifest(t.consent_manifest, t.consent_edits)
+    store = ConsentStore(spark, store_path or fresh_work_dir(spark, "consent-store"))
+    store.initialise(t.consent_manifest)
+    store.merge(t.consent_edits)
+    return store.current()
 
 
 def consent_as_of(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.functions import genome_build, repair_well
+from cohortkit.session import fresh_work_dir
 from cohortkit.sinks.versioned import VersionedTable
 from cohortkit.sources.lab_manifests import kept_samples, manifest_headers, manifest_rows
 from cohortkit.sources.tables import SEQUENCING_COLUMNS, Tables
@@ -99,9 +100,15 @@ def merge_sequencing(existing: DataFrame, new_rows: DataFrame) -> DataFrame:
     return untouched.unionByName(kept_new)
 
 
-def sequencing_manifest_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def sequencing_manifest_merge(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
+    """Upsert the newly built genome manifest into the stored sequencing manifest (a fresh
+    store under the shared checkpoint folder unless ``store_path`` names an existing one) and
+    return its current state."""
     t = Tables(spark, data_dir)
-    return merge_sequencing(t.sequencing_manifest, build_genome_manifest(t.manifest_lines, t.delivery_report))
+    store = SequencingStore(spark, store_path or fresh_work_dir(spark, "sequencing-store"))
+    store.initialise(t.sequencing_manifest)
+    store.merge(build_genome_manifest(t.manifest_lines, t.delivery_report))
+    return store.current()
 
 
 class SequencingStore:
