@@ -64,8 +64,20 @@ def flagged_consent(spark: SparkSession, data_dir: str) -> DataFrame:
     df = _flag(df, "patientid", biobank.select("patientid"), "in_biobank_patientid")
     df = _flag(df, "trialno", biobank.select("trialno"), "in_biobank_trialno")
     df = _flag(df, "patientid", t.sequencing_manifest.select("patientid"), "in_genome_manifest")
-    for study, keys in release_trialnos(spark, data_dir).items():
-        df = _flag(df, "trialno", keys, f"in_{study}_cd")
+    # One table of released trial numbers with a flag per study, joined once.
+    harvested = release_trialnos(spark, data_dir)
+    tagged = None
+    for study, keys in harvested.items():
+        part = keys.select("trialno", F.lit(study).alias("study"))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    per_trialno = tagged.groupBy(F.col("trialno").alias("__cd_trialno")).agg(
+        *[F.max((F.col("study") == s).cast("int")).alias(f"__in_{s}") for s in harvested]
+    )
+    df = df.join(per_trialno, df["trialno"] == per_trialno["__cd_trialno"], "left")
+    df = df.select(
+        *[c for c in df.columns if not c.startswith("__")],
+        *[F.coalesce(F.col(f"__in_{s}") == 1, F.lit(False)).alias(f"in_{s}_cd") for s in harvested],
+    )
     c = F.col("in_admire_cd") | F.col("in_arctic_cd") | F.col("in_cll210_cd") | F.col("in_rialto_cd")
     df = df.withColumn("in_any_cd", c)
     return df.withColumn(
