@@ -27,9 +27,13 @@ def build_genome_manifest(lines: DataFrame, report: DataFrame) -> DataFrame:
     )
 
 
-def genome_manifest_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = Tables(spark, data_dir)
-    return build_genome_manifest(t.manifest_lines, t.delivery_report)
+def genome_manifest_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build the genome manifest, write it as a typed snapshot with the per-file layout report
+    under ``out_dir`` (default: a fresh folder under the checkpoint folder) and return the
+    snapshot."""
+    out_dir = out_dir or fresh_work_dir(spark, "genome-manifest")
+    write_genome_manifest(spark, data_dir, out_dir)
+    return spark.read.parquet(f"{out_dir}/genome_manifest")
 
 
 def write_genome_manifest(spark: SparkSession, data_dir: str, out_dir: str) -> None:

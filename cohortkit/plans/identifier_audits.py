@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cohortkit.functions import normalise_trialno, strip_tag, valid_month_text
 from cohortkit.functions.identifiers import PATIENTID_PATTERN, PLATEKEY_PATTERN, TRIALNO_PATTERN
 from cohortkit.plans.studies import TREAT_MONTH_COLUMNS
+from cohortkit.session import fresh_work_dir
 from cohortkit.sources.tables import Tables
 
 
@@ -68,8 +69,12 @@ def clean_biobank(biobank_rows: DataFrame) -> DataFrame:
     )
 
 
-def biobank_manifest_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_biobank(Tables(spark, data_dir).biobank_rows)
+def biobank_manifest_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the cleaned biobank manifest as a typed snapshot under ``out_dir`` (default: a
+    fresh folder under the checkpoint folder) and return the snapshot."""
+    out_dir = out_dir or fresh_work_dir(spark, "biobank-manifest")
+    clean_biobank(Tables(spark, data_dir).biobank_rows).write.mode("errorifexists").parquet(out_dir)
+    return spark.read.parquet(out_dir)
 
 
 def biobank_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from cohortkit.plans import database_release as dbr
 from cohortkit.plans.file_release import CLL210, RIALTO, FileStudyRelease
 from cohortkit.plans.identifier_audits import clean_biobank
 from cohortkit.plans.studies import ADMIRE, ARCTIC
-from cohortkit.session import checkpoint_root
+from cohortkit.session import checkpoint_root, fresh_work_dir, materialize
 from cohortkit.sinks.text import write_audit_tsv
 from cohortkit.sources.tables import Tables
 
@@ -86,7 +86,15 @@ def flagged_consent(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def identifier_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def identifier_reconciliation(spark: SparkSession, data_dir: str, audit_path: str | None = None) -> DataFrame:
+    """The reconciliation, computed once into a table under the checkpoint folder, written
+    as a tab-separated audit file (text quoted, NULL as NA) and returned from the table."""
+    table = materialize(spark, reconcile(spark, data_dir), "reconciliation")
+    write_audit_tsv(table, audit_path or fresh_work_dir(spark, "reconciliation-audit"))
+    return table
+
+
+def reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     pairs = clean_biobank(t.biobank_rows).select("patientid", "trialno").distinct()
     by_patient = pairs.where(F.col("patientid").isNotNull()).select(
@@ -117,11 +125,6 @@ def identifier_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def write_reconciliation(spark: SparkSession, data_dir: str, path: str) -> None:
-    """The reconciliation as a tab-separated audit file: text quoted, NULL as NA."""
-    write_audit_tsv(identifier_reconciliation(spark, data_dir), path)
-
-
 def linkage_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged_consent(spark, data_dir).groupBy("trial", "category").agg(F.count(F.lit(1)).alias("n_rows"))
 
