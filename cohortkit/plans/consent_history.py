@@ -97,9 +97,16 @@ class ConsentStore:
     def __init__(self, spark: SparkSession, path: str):
         self.table = VersionedTable(spark, path)
 
-    def initialise(self, manifest: DataFrame) -> None:
+    def initialise(self, manifest: DataFrame, edits: DataFrame | None = None) -> None:
+        """Create the store from the manifest (and a first batch of edits, merged in the same
+        write) unless it already exists."""
         if not self.table.versions():
-            self.table.write_next(latest_versions(manifest_versions(manifest)).select(*self.STATE_COLUMNS))
+            versions = manifest_versions(manifest)
+            if edits is not None:
+                versions = versions.unionByName(edit_versions(edits))
+            self.table.write_next(latest_versions(versions).select(*self.STATE_COLUMNS))
+        elif edits is not None:
+            self.merge(edits)
 
     def merge(self, edits: DataFrame) -> None:
         state = self.table.read()
@@ -123,8 +130,7 @@ def consent_manifest_upsert(spark: SparkSession, data_dir: str, store_path: str
     state."""
     t = Tables(spark, data_dir)
     store = ConsentStore(spark, store_path or fresh_work_dir(spark, "consent-store"))
-    store.initialise(t.consent_manifest)
-    store.merge(t.consent_edits)
+    store.initialise(t.consent_manifest, t.consent_edits)
     return store.current()
 
 

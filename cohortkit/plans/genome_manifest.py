@@ -110,8 +110,7 @@ def sequencing_manifest_merge(spark: SparkSession, data_dir: str, store_path: st
     return its current state."""
     t = Tables(spark, data_dir)
     store = SequencingStore(spark, store_path or fresh_work_dir(spark, "sequencing-store"))
-    store.initialise(t.sequencing_manifest)
-    store.merge(build_genome_manifest(t.manifest_lines, t.delivery_report))
+    store.initialise(t.sequencing_manifest, build_genome_manifest(t.manifest_lines, t.delivery_report))
     return store.current()
 
 
@@ -125,9 +124,14 @@ class SequencingStore:
     def __init__(self, spark: SparkSession, path: str):
         self.table = VersionedTable(spark, path)
 
-    def initialise(self, existing: DataFrame) -> None:
+    def initialise(self, existing: DataFrame, new_rows: DataFrame | None = None) -> None:
+        """Create the store from the existing manifest (and a first batch of new rows, merged
+        in the same write) unless it already exists."""
         if not self.table.versions():
-            self.table.write_next(existing.select(*SEQUENCING_COLUMNS).distinct())
+            first = existing.select(*SEQUENCING_COLUMNS).distinct()
+            self.table.write_next(first if new_rows is None else merge_sequencing(existing, new_rows))
+        elif new_rows is not None:
+            self.merge(new_rows)
 
     def merge(self, new_rows: DataFrame) -> None:
         current = self.table.read()
