@@ -191,6 +191,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
         F.max(F.struct("weight", -F.col("doc_id"), "n_shingles")).alias("top"), F.count("*").alias("n")
     )
     leaders = leaders.where("n > 1").select("value", (-F.col("top.col2")).alias("leader"), F.col("top.n_shingles").alias("leader_size"))
+    leaders = stage(leaders, "leaders")
     lists = stage(posted.join(leaders, "value"), "posting-lists")
 
     def alike(a: str, b: str):

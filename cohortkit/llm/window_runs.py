@@ -80,7 +80,9 @@ def repeated_runs(docs: DataFrame, window: int, gram: int, words: bool) -> DataF
 
     known = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
     runs = stage(known.mapInArrow(find, RUN_SCHEMA), "window-runs")
-    shared = runs.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    # Counts are staged, not joined as they are: Spark splits a frequent key's rows only where both
+    # sides of a join come straight from a shuffle.
+    shared = stage(runs.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "shared-minimisers")
     return stage(runs.join(shared, "key"), "repeated-runs")
 
 
@@ -91,7 +93,7 @@ def different_runs(runs: DataFrame) -> DataFrame:
         runs.groupBy("key", "content").agg(F.min(F.struct("doc_id", "start", "size")).alias("place"), F.count("*").alias("times")),
         "different-runs",
     )
-    each = contents.groupBy("key").agg(F.count("*").alias("n_contents"))
+    each = stage(contents.groupBy("key").agg(F.count("*").alias("n_contents")), "contents-of-minimisers")
     return contents.join(each, "key").select("key", "content", "times", "n_contents", F.col("place.doc_id").alias("first_doc"), "place.*")
 
 
