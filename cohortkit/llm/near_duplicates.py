@@ -13,6 +13,8 @@ with a probability below one in a million. The join goes from rare to frequent:
    frequent coordinates. That joins large groups without making all their pairs.
 4. Documents that are still apart from their list's leader are compared with every member of
    the list outside their own group, so no link between groups is missed.
+5. Lists of more than ``LONGEST_LIST`` documents mostly come from one common passage. For the
+   documents in them the same join is made on their rarest shingles, which the passage has not.
 
 Counts of equal coordinates sort out most candidates; the links that remain are confirmed on the
 full sets.
@@ -24,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortkit.llm.storage import read_corpus, stage
@@ -36,6 +38,8 @@ MATCHES = 33
 #: At most so many coordinate-value pairs count as frequent and are sent to all tasks.
 FREQUENT_VALUES = 200_000
 
+LONGEST_LIST = 100
+
 _FACTORS = np.random.default_rng(11).integers(1, 1 << 62, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -139,8 +143,8 @@ def _matching(pairs: DataFrame, signed: DataFrame) -> DataFrame:
     return joined.mapInArrow(match, "a long, b long")
 
 
-def _confirmed(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Those of ``pairs(a, b)`` whose full shingle sets overlap enough, as ``src, dst``."""
+def _full_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
+    """Staged ``doc_id, shingles`` of the documents in ``wanted(doc_id)``."""
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -150,9 +154,13 @@ def _confirmed(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> D
                 sets = pa.ListArray.from_arrays(pa.array(offsets), pa.array(shingles.view(np.int64)))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, end - row), sets], ["doc_id", "shingles"])
 
+    return stage(docs.join(wanted, "doc_id", "left_semi").mapInArrow(spell, "doc_id long, shingles array<long>"), "shingle-sets")
+
+
+def _confirmed(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Those of ``pairs(a, b)`` whose full shingle sets overlap enough, as ``src, dst``."""
     pairs = stage(pairs, "candidate-pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stage(docs.join(wanted, "doc_id", "left_semi").mapInArrow(spell, "doc_id long, shingles array<long>"), "shingle-sets")
+    sets = _full_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), width)
     sides = [sets.select(F.col("doc_id").alias(s), F.col("shingles").alias(f"shingles_{s}")) for s in "ab"]
     both = pairs.join(sides[0], "a").join(sides[1], "b")
     common = F.size(F.array_intersect("shingles_a", "shingles_b"))
@@ -160,6 +168,25 @@ def _confirmed(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> D
     return stage(both.where(100 * common >= percent * union).select(F.col("a").alias("src"), F.col("b").alias("dst")), "near-links")
 
 
+def _rare_shingle_postings(docs: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
+    """``members(doc_id, ...)`` under each of their rarest shingles, as ``value``; ``left`` counts
+    the shingles from there on.
+
+    Of two sets that overlap enough, each has one of the other's among its first
+    ``size - percent * size / 100 + 1`` shingles, from rare to frequent.
+    """
+    sets = _full_sets(docs, members.select("doc_id"), width)
+    single = sets.select("doc_id", F.size("shingles").alias("size"), F.explode("shingles").alias("value"))
+    counts = single.groupBy("value").agg(F.count("*").alias("n"))
+    # A window holds the shingles of one document.
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("n", "value"))
+    first = single.join(counts, "value").withColumn("place", place)
+    least = F.ceil(F.col("size") * percent / 100)
+    return first.where(F.col("place") <= F.col("size") - least + 1).join(members, "doc_id").select(
+        "value", (F.col("size") - F.col("place") + 1).alias("left"), *members.columns
+    )
+
+
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs(doc_id, text)``.
 
@@ -190,12 +217,12 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     leaders = posted.groupBy("value").agg(
         F.max(F.struct("weight", -F.col("doc_id"), "n_shingles")).alias("top"), F.count("*").alias("n")
     )
-    leaders = leaders.where("n > 1").select("value", (-F.col("top.col2")).alias("leader"), F.col("top.n_shingles").alias("leader_size"))
+    leaders = leaders.where("n > 1").select("value", (-F.col("top.col2")).alias("leader"), F.col("top.n_shingles").alias("leader_size"), "n")
     leaders = stage(leaders, "leaders")
     lists = stage(posted.join(leaders, "value"), "posting-lists")
 
     def alike(a: str, b: str):
-        return (100 * F.least(a, b)) >= percent * F.greatest(a, b)
+        return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
     to_leader = lists.where((F.col("doc_id") != F.col("leader")) & alike("n_shingles", "leader_size"))
     pairs = to_leader.select(F.col("doc_id").alias("a"), F.col("leader").alias("b")).distinct()
@@ -205,18 +232,26 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     grouped = lists.join(groups, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
     of_leader = groups.select(F.col("doc_id").alias("leader"), F.col("group").alias("leader_group"))
     grouped = grouped.join(of_leader, "leader", "left").withColumn("leader_group", F.coalesce("leader_group", "leader"))
-    grouped = stage(grouped.select("value", "doc_id", "n_shingles", "group", "leader", "leader_group"), "grouped-lists")
-    apart = grouped.where("group != leader_group").select(
-        "value", F.col("doc_id").alias("a"), F.col("n_shingles").alias("size_a"), F.col("group").alias("group_a")
-    )
-    others = grouped.where("doc_id != leader").select(
-        "value", F.col("doc_id").alias("b"), F.col("n_shingles").alias("size_b"), F.col("group").alias("group_b"),
-        (F.col("group") != F.col("leader_group")).alias("apart_b"),
+    grouped = stage(grouped.select("value", "n", "doc_id", "n_shingles", "group", (F.col("group") != F.col("leader_group")).alias("apart")), "grouped-lists")
+    short, long = grouped.where(F.col("n") <= LONGEST_LIST), grouped.where(F.col("n") > LONGEST_LIST)
+    open_lists = long.where("apart").select("value").distinct()
+    members = long.join(open_lists, "value", "left_semi").groupBy("doc_id").agg(
+        F.first("n_shingles").alias("n_shingles"), F.first("group").alias("group"), F.max("apart").alias("apart")
     )
-    # Of two documents that are both apart, the smaller doc_id stands first.
-    once = ~F.col("apart_b") | (F.col("a") < F.col("b"))
-    rest = apart.join(others, "value").where((F.col("group_a") != F.col("group_b")) & once & alike("size_a", "size_b"))
-    more = _confirmed(docs, _matching(rest.select("a", "b").distinct(), signed), width, percent)
+    rare = stage(_rare_shingle_postings(docs, stage(members, "long-list-members"), width, percent), "rare-shingles")
+
+    def between_groups(posted: DataFrame) -> DataFrame:
+        a, b = posted.where("apart").alias("a"), posted.alias("b")
+        # Of two documents that are both apart, the smaller doc_id stands first.
+        once = ~F.col("b.apart") | (F.col("a.doc_id") < F.col("b.doc_id"))
+        near = (F.col("a.group") != F.col("b.group")) & alike("a.n_shingles", "b.n_shingles")
+        # If this is the first value they share, they can share no more than what is left.
+        enough = (100 + percent) * F.least("a.left", "b.left") >= percent * (F.col("a.n_shingles") + F.col("b.n_shingles"))
+        joined = a.join(b, (F.col("a.value") == F.col("b.value")) & near & once & enough)
+        return joined.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct()
+
+    rest = between_groups(short.withColumn("left", F.col("n_shingles"))).unionByName(between_groups(rare)).distinct()
+    more = _confirmed(docs, _matching(rest, signed), width, percent)
 
     found = connected_components(spark, links.unionByName(more)).withColumnRenamed("node", "first_doc")
     members = classes.select(*same_set, F.col("first.doc_id").alias("first_doc")).join(found, "first_doc", "left")

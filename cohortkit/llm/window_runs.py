@@ -10,6 +10,7 @@ corpus drop out there, by a count over narrow rows.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from hashlib import md5
 from itertools import groupby
@@ -136,7 +137,11 @@ def compare_in_buckets(packed: DataFrame, compare: Callable[[list[dict]], Iterat
         out = []
         for _, group in groupby(rows, key=lambda row: row["key"]):
             group = list({row["content"]: row for row in group}.values())
-            out += [(group[i]["key"], group[i]["content"], at, length) for i, at, length in compare(group)]
+            found = defaultdict(list)
+            for i, at, length in compare(group):
+                found[i].append((at, at + length))
+            for i, spans in found.items():
+                out += [(group[i]["key"], group[i]["content"], a, b - a) for a, b in merged(spans)]
             if len(out) > 10_000:
                 yield _found(out)
                 out = []
@@ -146,6 +151,17 @@ def compare_in_buckets(packed: DataFrame, compare: Callable[[list[dict]], Iterat
     return together.repartition("key").sortWithinPartitions("key").mapInArrow(work, FOUND_SCHEMA)
 
 
+def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The same units in as few spans as possible."""
+    out: list[tuple[int, int]] = []
+    for begin, end in sorted(spans):
+        if out and begin <= out[-1][1]:
+            out[-1] = (out[-1][0], max(end, out[-1][1]))
+        else:
+            out.append((begin, end))
+    return out
+
+
 def _found(rows: list[tuple]) -> pa.RecordBatch:
     columns = list(zip(*rows, strict=True)) or [[]] * 4
     kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32()]
