@@ -6,11 +6,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A month text the release accepts: one or two digits forming month 1-12, '/', four digits.
-MONTH_TEXT_PATTERN = r"^(0?[1-9]|1[0-2])/[0-9]{4}$"
+MONTH_TEXT_PATTERN = r"^(0?[1-9]|1[0-2])/[0-9]{4}\z"
 
 # A birth-date text that can be generalised to a year: 'YYYY-MM-DD' or 'YYYY/MM/DD',
 # optionally followed by a space and a time.
-DOB_TEXT_PATTERN = r"^([0-9]{4})[-/]([0-9]{2})[-/]([0-9]{2})( .*)?$"
+DOB_TEXT_PATTERN = (
+    r"^([0-9]{4})([-/])([0-9]{2})\2([0-9]{2})( ([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]+)?)?)?\z"
+)
 
 
 def valid_month_text(c: Column) -> Column:
@@ -44,7 +46,7 @@ def dob_text_year(c: Column) -> Column:
     followed by a space and a time; NULL for anything else."""
     parts = F.regexp_extract(c, DOB_TEXT_PATTERN, 0)
     y = F.regexp_extract(c, DOB_TEXT_PATTERN, 1)
-    m = F.regexp_extract(c, DOB_TEXT_PATTERN, 2)
-    d = F.regexp_extract(c, DOB_TEXT_PATTERN, 3)
+    m = F.regexp_extract(c, DOB_TEXT_PATTERN, 3)
+    d = F.regexp_extract(c, DOB_TEXT_PATTERN, 4)
     real = F.try_to_date(F.concat_ws("-", y, m, d), "yyyy-MM-dd")
     return F.when((parts != "") & real.isNotNull(), y.cast("int"))

@@ -10,9 +10,9 @@ GERMLINE_SUFFIX = "_GL"
 SAMPLE_SUFFIXES = ["_GL", "_T1", "_T2", "_CLL", "_T1_REPEAT1"]
 
 # Whole-value identifier formats (ASCII, case-sensitive).
-TRIALNO_PATTERN = r"^[0-9]{3,}-[0-9]{4,}$"
-PATIENTID_PATTERN = r"^[A-Z][0-9]+[A-Z]$"
-PLATEKEY_PATTERN = r"^LP[0-9]{7}-DNA_[A-H](0[1-9]|1[0-2])$"
+TRIALNO_PATTERN = r"^[0-9]{3,}-[0-9]{4,}\z"
+PATIENTID_PATTERN = r"^[A-Z][0-9]+[A-Z]\z"
+PLATEKEY_PATTERN = r"^LP[0-9]{7}-DNA_[A-H](0[1-9]|1[0-2])\z"
 
 # Tag some biobank workbooks append to patient ids.
 CLL210_TAG = " (CLL210)"

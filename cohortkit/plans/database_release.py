@@ -60,6 +60,12 @@ def cohort_patnos(t: Tables, study: DatabaseStudy) -> DataFrame:
     return cohort_links(t.trialno_links, t.consent_manifest, study.link_study, study.labels)
 
 
+def released_links(t: Tables, study: DatabaseStudy) -> DataFrame:
+    """All link rows of the study whose ``patno`` is in the cohort, under any trial number."""
+    links = t.trialno_links.where(F.col("study") == study.link_study).select("trialno", "patno")
+    return filter_to_cohort(links, cohort_patnos(t, study).select("patno"), "patno")
+
+
 def linked_genomes(t: Tables, study: DatabaseStudy) -> DataFrame:
     """Sequencing rows with the study's participant keys, restricted to the cohort.
 
@@ -96,7 +102,7 @@ def release_tables(t: Tables, study: DatabaseStudy, policy: dict | None = None)
     genomes = linked_genomes(t, study) if study.genome_key == "patno" else consented_genomes(t, study)
     rand = rand_spec(study.race_name).project(filter_to_cohort(study_forms(t.rand_forms, study), patnos, "patno"))
     treat = TREAT_SPEC.project(filter_to_cohort(study_forms(t.treat_cycles, study), patnos, "patno"))
-    trialno = TRIALNO_SPEC.project(cohort_patnos(t, study))
+    trialno = TRIALNO_SPEC.project(released_links(t, study))
     tables = {"genomes": genomes, "rand": rand, "treat": treat, "trialno": trialno}
     if policy is not None:
         tables = {name: apply_policy(df, policy, SOURCE_OF[name]) for name, df in tables.items()}
@@ -331,7 +337,8 @@ FROM treat_cycles WHERE study = 'Admire' AND patno IN (SELECT patno FROM ({ADMIR
 """
 
 ADMIRE_TRIALNO_RELEASE_SQL = f"""
-SELECT trialno, patno, true AS v5_addition FROM ({ADMIRE_COHORT_PATNOS_SQL})
+SELECT trialno, patno, true AS v5_addition FROM trialno_links
+WHERE study = 'Admire' AND patno IN (SELECT patno FROM ({ADMIRE_COHORT_PATNOS_SQL}))
 """
 
 COHORT_KEY_DUPLICATES_SQL = " UNION ALL ".join(

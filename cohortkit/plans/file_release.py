@@ -296,9 +296,14 @@ class FileStudyRelease:
         raise_on_violations(spark, self.study.name, self.checks(staged), work_dir)
         if self.policy.review:
             write_audit_tsv(self.review_values(staged), f"{work_dir}/reports/free_text_review")
-        publish_tables(spark, staged, release_dir)
+        publish_tables(
+            spark,
+            staged,
+            release_dir,
+            verify=lambda: assert_export_matches(export_check(spark, staged, release_dir)),
+            note=self.snapshot_dir,
+        )
         check = export_check(spark, staged, release_dir)
-        assert_export_matches(check)
         return check.select("table_name", F.col("written_rows").alias("n_rows"), F.col("expected_cols").alias("n_cols"))
 
 

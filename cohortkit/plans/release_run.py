@@ -18,7 +18,7 @@ from cohortkit.plans.database_release import SOURCE_OF, release_dimensions
 from cohortkit.plans.file_release import CLL210, RIALTO, FileStudyRelease
 from cohortkit.plans.interpretation import export_from_snapshot
 from cohortkit.plans.studies import ADMIRE
-from cohortkit.session import fresh_work_dir, path_exists, write_marker
+from cohortkit.session import fresh_work_dir, path_exists, read_marker, write_marker
 from cohortkit.sinks.publish import COMPLETE_MARKER, ReleaseCheckError
 from cohortkit.sources.tables import Tables
 
@@ -61,7 +61,7 @@ def run_all(spark: SparkSession, data_dir: str, root: str, release_date: str) ->
             message = "".join(traceback.format_exception_only(type(err), err)).strip()
             report_parts.append(
                 spark.createDataFrame(
-                    [(study, "job_error", None, None, message[:2000], None)],
+                    [(study, "job_error", None, None, message, None)],
                     "study string, check string, table_name string, column_name string, value string, n bigint",
                 )
             )
@@ -72,8 +72,10 @@ def run_all(spark: SparkSession, data_dir: str, root: str, release_date: str) ->
         report.write.mode("append").parquet(f"{base}/_run_report")
 
     interp_dir = f"{base}/interpretation"
-    if "Rialto" in written and rialto.snapshot_dir and not path_exists(spark, f"{interp_dir}/{COMPLETE_MARKER}"):
-        export_from_snapshot(spark, rialto.snapshot_dir, f"{interp_dir}/entities-{uuid.uuid4().hex}")
+    if "Rialto" in written and not path_exists(spark, f"{interp_dir}/{COMPLETE_MARKER}"):
+        # A release written by an earlier, stopped run names its snapshot in its marker.
+        snapshot_dir = rialto.snapshot_dir or read_marker(spark, f"{base}/Rialto/{COMPLETE_MARKER}")
+        export_from_snapshot(spark, snapshot_dir, f"{interp_dir}/entities-{uuid.uuid4().hex}")
         write_marker(spark, f"{interp_dir}/{COMPLETE_MARKER}")
 
     parts = [

@@ -8,10 +8,10 @@ Flow of every release job:
    the tables without recomputing them.
 2. Run every check on the snapshot in one action; on any violation write a violation report
    and raise ``ReleaseCheckError``. Nothing reaches the release folder.
-3. Write each table as text into a private staging folder, then rename it into
+3. Write each table as text into a private staging folder beside the release, then rename it into
    ``<release_dir>/<table>``. A table folder therefore appears complete or not at all; a rerun
    after a stop skips tables already in place, so each is written exactly once.
-4. Mark the release complete. A completed release is never overwritten.
+4. Verify the written files, then mark the release complete. A completed release is never overwritten.
 """
 
 from __future__ import annotations
@@ -89,8 +89,14 @@ def publish_tables(
     tables: Mapping[str, DataFrame],
     release_dir: str,
     writer: Callable[[DataFrame, str], None] = write_release_tsv,
+    verify: Callable[[], None] | None = None,
+    note: str = "",
 ) -> None:
-    """Write every table under ``release_dir`` exactly once (see module docs)."""
+    """Write every table under ``release_dir`` exactly once (see module docs).
+
+    ``verify`` raises if the written files are wrong; the release then stays incomplete. ``note``
+    is kept in the completion marker.
+    """
     if path_exists(spark, f"{release_dir}/{COMPLETE_MARKER}"):
         raise ReleaseExistsError(f"{release_dir} already holds a completed release")
     run = uuid.uuid4().hex
@@ -98,10 +104,12 @@ def publish_tables(
         final = f"{release_dir}/{name}"
         if path_exists(spark, f"{final}/_SUCCESS"):
             continue
-        staging = f"{release_dir}/_staging-{run}/{name}"
+        staging = f"{release_dir.rstrip('/')}-staging-{run}/{name}"
         writer(df, staging)
         rename(spark, staging, final)
-    write_marker(spark, f"{release_dir}/{COMPLETE_MARKER}", run)
+    if verify:
+        verify()
+    write_marker(spark, f"{release_dir}/{COMPLETE_MARKER}", note)
 
 
 def run_release(

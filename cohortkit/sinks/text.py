@@ -54,15 +54,22 @@ def write_release_tsv(df: DataFrame, path: str, mode: str = "errorifexists", ord
 
 
 def write_audit_tsv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Audit files for people, not loaders: text quoted where needed, NULL written as NA."""
+    """Audit files for people, not loaders: all text quoted, NULL written as a bare NA, so that
+    the text NA and a missing value differ."""
+    quoted = {f.name for f in df.schema.fields if f.dataType.typeName() == "string"}
+    text = as_text_columns(df)
+
+    def spelled(name: str):
+        value = F.col(f"`{name}`")
+        marked = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"')) if name in quoted else value
+        return F.coalesce(marked, F.lit("NA")).alias(name)
+
     (
-        as_text_columns(df)
+        text.select(*map(spelled, text.columns))
         .write.mode(mode)
         .option("sep", "\t")
         .option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("nullValue", "NA")
+        .option("quote", "")
         .csv(path)
     )
 

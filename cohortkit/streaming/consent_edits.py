@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from cohortkit.session import fresh_work_dir
+from cohortkit.session import fresh_work_dir, is_folder
 from cohortkit.sources.tables import SCHEMAS
 
 EDIT_COLUMNS = [
@@ -86,9 +86,10 @@ def read_state(spark: SparkSession, output_dir: str) -> DataFrame:
 def consent_edit_stream_state(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Run the stream over the edit log of a data folder to completion and return its state."""
     work_dir = work_dir or fresh_work_dir(spark, "consent-edit-stream")
-    query = start(
-        spark, data_dir, f"{work_dir}/output", f"{work_dir}/checkpoint", file_glob="consent_edits.parquet"
-    )
+    # The log may be one file or a folder of part files.
+    log = f"{data_dir.rstrip('/')}/consent_edits.parquet"
+    source, names = (log, "*.parquet") if is_folder(spark, log) else (data_dir, "consent_edits.parquet")
+    query = start(spark, source, f"{work_dir}/output", f"{work_dir}/checkpoint", file_glob=names)
     query.awaitTermination()
     return read_state(spark, f"{work_dir}/output")
 
