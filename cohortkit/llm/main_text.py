@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from cohortkit.llm.storage import read_corpus
 
 LABELLED_PAGES = 2_000
-TAG_COST = 0.2
+TAG_COST = 0.1
 
 # Elements whose content is never text of the page.
 _SKIPPED = "script|style|noscript|template|svg|head|title|iframe|select|textarea|button"
@@ -135,7 +135,8 @@ def best_region(page: str, weights: dict[str, float]) -> str:
     for tags, words, around in page_items(page):
         other = is_other(around)
         known = sum(weights.get(name, 0.0) for name in around)
-        worth = 1.0 if not other and (known >= 0 or "article" in around) else -1.0
+        # What is left out anyway must not part the article around it.
+        worth = 0.0 if other else 1.0 if known >= 0 or "article" in around else -1.0
         if here <= 0:
             here, first = 0.0, len(blocks)
         else:
