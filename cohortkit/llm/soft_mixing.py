@@ -85,8 +85,8 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, rows: int = FIT_ROWS
 def fit_rates(members: DataFrame, domains: list[str], weights: dict[str, float], tolerance: float = 1e-4) -> tuple[Column, np.ndarray, np.ndarray]:
     """The rate of each row of ``members(n_tokens, posteriors)``, the targets, and what is met.
 
-    All rates start at 1. The total is the most for which no domain needs more tokens than it
-    has, so that no document must be repeated to reach its target.
+    All rates start at 1. The domain with the greatest weight keeps all its tokens, and the others
+    follow from it; one that has fewer tokens than its share keeps what it has.
     """
     n = len(domains)
     tokens, p = F.col("n_tokens"), [F.col("posteriors")[i] for i in range(n)]
@@ -97,8 +97,9 @@ def fit_rates(members: DataFrame, domains: list[str], weights: dict[str, float],
     have = np.array([sums[f"t{i}"] or 0.0 for i in range(n)])
     wanted = np.array([max(0.0, weights.get(d, 0.0)) for d in domains])
     wanted = wanted / wanted.sum() if wanted.sum() else wanted
-    some = wanted > 0
-    target = wanted * (np.min(have[some] / wanted[some]) if some.any() else 0.0)
+    main = int(np.argmax(wanted))
+    total = have[main] / wanted[main] if wanted[main] else 0.0
+    target = np.minimum(have, wanted * total)
     # Distances count by how much the domains overlap; in that measure a full step never overshoots.
     overlap = np.array([[sums[f"g{i}_{j}"] or 0.0 for j in range(n)] for i in range(n)])
     measure = np.linalg.pinv(overlap, hermitian=True)
