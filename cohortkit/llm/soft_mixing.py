@@ -35,7 +35,8 @@ def text_words(text: Column) -> Column:
 def telling_words(docs: DataFrame, labelled: DataFrame, rows: int, words: int) -> tuple[dict[str, float], dict[str, dict[str, float]]]:
     """Log prior of each domain, and for each telling word its log odds of domain and rest.
 
-    Only words that occur speak for a domain: what is missing from a short text says little.
+    Texts count as sets of words. The entry for the empty word holds for every word that is not
+    listed, so a long text without a domain's telling words speaks against that domain.
     Fitted on the ``rows`` labelled documents whose ids hash lowest. Words rank by how unevenly
     the domains use them.
     """
@@ -45,16 +46,18 @@ def telling_words(docs: DataFrame, labelled: DataFrame, rows: int, words: int) -
         return {}, {}
     total = sum(sizes.values())
     used = docs.join(sample, "doc_id").select("domain", F.explode(F.array_distinct(text_words(F.col("text")))).alias("word")).where("word != ''")
-    counts = used.groupBy("word").agg(*(F.count_if(F.col("domain") == d).alias(f"n{i}") for i, d in enumerate(sizes)))
+    counts = stage(used.groupBy("word").agg(*(F.count_if(F.col("domain") == d).alias(f"n{i}") for i, d in enumerate(sizes))), "word-counts")
     uses = sum(F.col(f"n{i}") for i in range(len(sizes)))
     # A word tells much if its uses are far from each domain's share of documents.
     surprise = sum(((F.col(f"n{i}") - uses * (n / total)) ** 2) / (uses * (n / total)) for i, n in enumerate(sizes.values()))
     top = counts.where(uses >= 5).orderBy(surprise.desc(), "word").limit(words).collect()
+    every = [n or 0 for n in counts.agg(*(F.sum(f"n{i}") for i in range(len(sizes)))).first()]
+    seen = {row.word: [row[f"n{i}"] for i in range(len(sizes))] for row in top}
+    seen[""] = [n - sum(s[i] for s in seen.values()) for i, n in enumerate(every)]
     odds = {}
-    for row in top:
-        seen = [row[f"n{i}"] for i in range(len(sizes))]
-        rest = (sum(seen) + 0.5) / (total + 1)
-        odds[row.word] = {d: math.log((s + 0.5) / (n + 1) / rest) for (d, n), s in zip(sizes.items(), seen, strict=True)}
+    for word, uses_of in seen.items():
+        usual = (sum(uses_of) + 0.5) / (sum(every) + 1)
+        odds[word] = {d: math.log((s + 0.5) / (n + 1) / usual) for d, s, n in zip(sizes, uses_of, every, strict=True)}
     return {d: math.log(n / total) for d, n in sizes.items()}, odds
 
 
@@ -64,16 +67,20 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, rows: int = FIT_ROWS
     domains = sorted(priors)
     counted = docs.select("doc_id", F.filter(text_words(F.col("text")), lambda w: w != "").alias("words"))
     found = F.array_distinct(F.filter("words", lambda w: w.isin(list(odds) or [""])))
-    counted = counted.select("doc_id", F.size("words").cast("double").alias("n_tokens"), found.alias("found"))
+    different = F.size(F.array_distinct("words"))
+    counted = counted.select(
+        "doc_id", F.size("words").cast("double").alias("n_tokens"), different.alias("n_different"), found.alias("found")
+    )
     if not domains:
         return counted.select("doc_id", "n_tokens", F.array().cast("array<double>").alias("posteriors")), domains
-    known, weights = F.lit(list(odds) or [""]), [[odds[w][d] for w in odds] or [0.0] for d in domains]
+    known, weights = F.lit(list(odds)), [[odds[w][d] for w in odds] for d in domains]
 
     def score(domain: str, weight: list[float]) -> Column:
         worth = F.transform("places", lambda at: F.element_at(F.lit(weight), at))
-        return F.aggregate(worth, F.lit(priors[domain]), lambda a, x: a + x)
+        return F.aggregate(worth, F.lit(priors[domain]) + F.col("n_unlisted") * odds[""][domain], lambda a, x: a + x)
 
-    placed = counted.select("doc_id", "n_tokens", F.transform("found", lambda w: F.array_position(known, w).cast("int")).alias("places"))
+    places = F.transform("found", lambda w: F.array_position(known, w).cast("int"))
+    placed = counted.select("doc_id", "n_tokens", (F.col("n_different") - F.size("found")).alias("n_unlisted"), places.alias("places"))
     scored = placed.select("doc_id", "n_tokens", F.array(*map(score, domains, weights)).alias("scores"))
     scored = scored.withColumn("top", F.array_max("scores")).select(
         "doc_id", "n_tokens", F.transform("scores", lambda s: F.exp(s - F.col("top"))).alias("likelihoods")

@@ -157,3 +157,20 @@ def test_quality_and_mixing_keep_normal_text(spark):
     rates = mix_domains(marked, labels, {"a": 0.75, "b": 0.25}).collect()
     share = sum(r.rate * r.n_tokens * r.posteriors["a"] for r in rates) / sum(r.rate * r.n_tokens for r in rates)
     assert abs(share - 0.75) < 0.01 and len(rates) == 30
+
+
+def test_long_texts_without_telling_words_keep_their_rate(spark):
+    # Made up for the test: rude texts are ordinary ones with a few rude words.
+    rng = random.Random(4)
+    common = ["the", "of", "and", "river", "stone", "light", "walks", "under", "green", "hill"]
+    plain = [" ".join(rng.choices(common, k=80) + [f"w{rng.randrange(10**6)}" for _ in range(300)]) for _ in range(120)]
+    texts = [text + " nasty vile" if i % 6 == 0 else text for i, text in enumerate(plain)]
+    docs = spark.createDataFrame([*enumerate(texts), (500, None), (501, "")], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, "rude" if i % 6 == 0 else "fine") for i in range(60)], "doc_id long, domain string")
+    rates = {r.doc_id: r for r in mix_domains(docs, labels, {"fine": 0.99, "rude": 0.01}).collect()}
+    assert len(rates) == len(texts) + 2
+    held_out = range(60, 120)
+    assert all((rates[i].posteriors["rude"] > 0.5) == (i % 6 == 0) for i in held_out)
+    assert all(rates[i].rate > 0.9 for i in held_out if i % 6)
+    unlabelled = mix_domains(docs, labels.limit(0), {"fine": 1.0}).collect()
+    assert {r.rate for r in unlabelled} == {1.0}
