@@ -2,7 +2,7 @@
 so they stay inside whole-stage code generation."""
 
 from cohortkit.functions.consent import eligibility, is_eligible, linkage_category
-from cohortkit.functions.dates import birth_year, dob_text_year, mid_month_date, valid_month_text
+from cohortkit.functions.dates import birth_year, dob_text_year, mid_month_date, require_month_text, valid_month_text
 from cohortkit.functions.identifiers import (
     compose_trialno,
     genome_build,
@@ -27,6 +27,7 @@ __all__ = [
     "normalise_trialno",
     "patient_from_sample",
     "repair_well",
+    "require_month_text",
     "strip_tag",
     "unpack_trialno",
     "valid_month_text",

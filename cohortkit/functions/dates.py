@@ -36,6 +36,11 @@ def mid_month_date(c: Column) -> Column:
     )
 
 
+def require_month_text(c: Column) -> Column:
+    """``c`` as it is; the job fails at a text that ``mid_month_date`` would reject."""
+    return F.when(valid_month_text(c), c).otherwise(F.raise_error(F.concat(F.lit("not a month as MM/YYYY: "), c)))
+
+
 def birth_year(c: Column) -> Column:
     """Calendar year of a date column, as int; NULL stays NULL."""
     return F.year(c).cast("int")

@@ -13,6 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortkit.functions import require_month_text
 from cohortkit.operators.checks import (
     month_text_violations,
     null_key_counts,
@@ -261,7 +262,11 @@ def admire_rand_release(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def admire_treat_release(spark: SparkSession, data_dir: str) -> DataFrame:
-    return release_tables(Tables(spark, data_dir), ADMIRE)["treat"]
+    """The released treatment table alone. No release checks run before it, so the query itself
+    fails at a month text that has no mid-month date."""
+    t = Tables(spark, data_dir)
+    rows = filter_to_cohort(study_forms(t.treat_cycles, ADMIRE), cohort_patnos(t, ADMIRE).select("patno"), "patno")
+    return TREAT_SPEC.project(rows.withColumns({c: require_month_text(F.col(c)) for c in TREAT_SPEC.month_sources()}))
 
 
 def admire_trialno_release(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,10 @@ def _as_text(c: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.BooleanType):
         return F.when(c, F.lit("TRUE")).when(~c, F.lit("FALSE"))
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        return F.regexp_replace(F.format_string("%.10f", c), r"\.?0+$", "")
+        # Only very large and very small numbers have an exponent to spell out.
+        text = c.cast("string")
+        plain = F.when(text.contains("E"), F.format_string("%.340f", c)).otherwise(text)
+        return F.when(plain.contains("."), F.regexp_replace(plain, r"\.?0+$", "")).otherwise(plain)
     if isinstance(dtype, T.DateType):
         return F.date_format(c, "yyyy-MM-dd")
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
@@ -35,9 +38,8 @@ def write_release_tsv(df: DataFrame, path: str, mode: str = "errorifexists", ord
 
     Row order is unspecified unless ``order_by`` is given, which adds a global sort (a range
     shuffle) before the write."""
-    text = as_text_columns(df)
-    if order_by:
-        text = text.orderBy(*order_by)
+    # Sorted before the conversion to text, so that numbers sort as numbers.
+    text = as_text_columns(df.orderBy(*order_by) if order_by else df)
     (
         text
         .write.mode(mode)
