@@ -14,6 +14,7 @@ domain, or pair of domains.
 from __future__ import annotations
 
 import math
+import warnings
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -92,40 +93,54 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, rows: int = FIT_ROWS
 def fit_rates(members: DataFrame, domains: list[str], weights: dict[str, float], tolerance: float = 1e-4) -> tuple[Column, np.ndarray, np.ndarray]:
     """The rate of each row of ``members(n_tokens, posteriors)``, the targets, and what is met.
 
-    All rates start at 1. The domain with the greatest weight keeps all its tokens, and the others
-    follow from it; one that has fewer tokens than its share keeps what it has.
+    All rates start at 1. The domain with the greatest weight keeps all its tokens (of equal ones,
+    the largest domain), and the others follow from it: a scarce one gets rates above 1. Rows that
+    are more likely than not from domains without a weight get rate 0, and the others are fitted
+    without regard to those domains.
     """
-    n = len(domains)
-    tokens, p = F.col("n_tokens"), [F.col("posteriors")[i] for i in range(n)]
+    p = [F.col("posteriors")[i] for i in range(len(domains))]
+    unwanted = sum((p[i] for i, d in enumerate(domains) if weights.get(d, 0.0) <= 0), F.lit(0.0)) > 0.5
+    places = [i for i, d in enumerate(domains) if weights.get(d, 0.0) > 0]
+    n, tokens, p, members = len(places), F.col("n_tokens"), [p[i] for i in places], members.where(~unwanted)
+    target, met = np.zeros(len(domains)), np.zeros(len(domains))
+    if not n:
+        return F.lit(0.0), target, met
     sums = members.agg(
         *(F.sum(tokens * p[i]).alias(f"t{i}") for i in range(n)),
         *(F.sum(tokens * p[i] * p[j]).alias(f"g{i}_{j}") for i in range(n) for j in range(n)),
     ).first()
     have = np.array([sums[f"t{i}"] or 0.0 for i in range(n)])
-    wanted = np.array([max(0.0, weights.get(d, 0.0)) for d in domains])
-    wanted = wanted / wanted.sum() if wanted.sum() else wanted
-    main = int(np.argmax(wanted))
-    total = have[main] / wanted[main] if wanted[main] else 0.0
-    target = np.minimum(have, wanted * total)
+    wanted = np.array([weights[domains[i]] for i in places])
+    main = max(range(n), key=lambda i: (have[i] > 0, wanted[i], have[i]))
+    goal = wanted * (have[main] / wanted[main])
     # Distances count by how much the domains overlap; in that measure a full step never overshoots.
     overlap = np.array([[sums[f"g{i}_{j}"] or 0.0 for j in range(n)] for i in range(n)])
     measure = np.linalg.pinv(overlap, hermitian=True)
-    rate, met = F.lit(1.0), have
+    rate, now = F.lit(1.0), have
     for _ in range(STEPS):
-        if np.abs(met - target).max(initial=0.0) <= tolerance * max(target.sum(), 1.0):
+        if np.abs(now - goal).max() <= tolerance * max(goal.sum(), 1.0):
             break
-        step = measure @ (met - target)
+        step = measure @ (now - goal)
         rate = F.greatest(F.lit(0.0), rate - sum(p[i] * float(step[i]) for i in range(n)))
         row = members.agg(*(F.sum(tokens * rate * p[i]).alias(f"t{i}") for i in range(n))).first()
-        met = np.array([row[i] or 0.0 for i in range(n)])
-    return rate, target, met
+        now = np.array([row[i] or 0.0 for i in range(n)])
+    target[places], met[places] = goal, now
+    return F.when(unwanted, 0.0).otherwise(rate), target, met
+
+
+def report_misses(domains: list[str], weights: dict[str, float], target: np.ndarray, met: np.ndarray, tolerance: float = 1e-3) -> None:
+    """Warn of domains whose expected tokens are not their target, or that no label names."""
+    missed = [f"{d}: {m:.0f} of {t:.0f} tokens" for d, t, m in zip(domains, target, met, strict=True) if abs(m - t) > tolerance * max(target.sum(), 1.0)]
+    missed += [f"{d}: no labelled documents" for d, w in weights.items() if w > 0 and d not in domains]
+    if missed:
+        warnings.warn(f"The mix misses its targets; {', '.join(missed)}", stacklevel=3)
 
 
 def mix_domains(docs: DataFrame, labelled: DataFrame, weights: dict[str, float], rows: int = FIT_ROWS) -> DataFrame:
     """``doc_id, n_tokens, posteriors, rate, copies`` for every row of ``docs(doc_id, text)``.
 
     ``labelled`` has ``doc_id, domain``; ``weights`` gives each domain's share of all tokens, and
-    domains without one get none. ``posteriors`` maps domains to probabilities. ``copies`` rounds
+    domains without one get none. Shares that are not met are told in a warning. ``posteriors`` maps domains to probabilities. ``copies`` rounds
     ``rate`` up or down by the document's hash, so that many documents meet it on average and a
     rerun decides alike. A null text has no tokens. Without labels every document keeps rate 1.
     """
@@ -133,7 +148,10 @@ def mix_domains(docs: DataFrame, labelled: DataFrame, weights: dict[str, float],
     labelled = labelled.select(F.col("doc_id").cast("long"), "domain").dropDuplicates(["doc_id"])
     members, domains = domain_posteriors(docs, labelled, rows)
     members = stage(members, "posteriors")
-    rate = fit_rates(members, domains, weights)[0] if domains else F.lit(1.0)
+    rate = F.lit(1.0)
+    if domains:
+        rate, target, met = fit_rates(members, domains, weights)
+        report_misses(domains, weights, target, met)
     chance = F.pmod(F.xxhash64(F.lit("mix"), "doc_id"), F.lit(1 << 30)) / float(1 << 30)
     named = F.map_from_arrays(F.lit(domains or [""]), "posteriors") if domains else F.create_map().cast("map<string,double>")
     return members.select("doc_id", "n_tokens", named.alias("posteriors"), rate.alias("rate")).select(

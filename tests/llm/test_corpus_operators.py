@@ -174,3 +174,18 @@ def test_long_texts_without_telling_words_keep_their_rate(spark):
     assert all(rates[i].rate > 0.9 for i in held_out if i % 6)
     unlabelled = mix_domains(docs, labels.limit(0), {"fine": 1.0}).collect()
     assert {r.rate for r in unlabelled} == {1.0}
+
+
+@pytest.mark.parametrize("scarce", ["a", "z"])
+def test_scarce_domains_are_repeated_to_meet_their_share(spark, scarce):
+    rng = random.Random(6)
+    word = {True: "alpha", False: "beta"}
+    texts = [" ".join([word[i % 10 == 0]] * 3 + [f"w{rng.randrange(10**6)}" for _ in range(50)]) for i in range(200)]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, scarce if i % 10 == 0 else "m") for i in range(200)], "doc_id long, domain string")
+    rates = mix_domains(docs, labels, {scarce: 0.5, "m": 0.5}).collect()
+    tokens = {d: sum(r.rate * r.n_tokens * r.posteriors[d] for r in rates) for d in (scarce, "m")}
+    assert tokens[scarce] == pytest.approx(tokens["m"], rel=0.01) and tokens["m"] == pytest.approx(180 * 53, rel=0.05)
+    assert all(r.copies > 5 for r in rates if r.doc_id % 10 == 0)
+    with pytest.warns(UserWarning, match="other: no labelled documents"):
+        mix_domains(docs, labels, {"m": 0.5, "other": 0.5})
