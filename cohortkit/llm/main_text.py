@@ -26,7 +26,7 @@ LABELLED_PAGES = 2_000
 TAG_COST = 0.1
 
 # Elements whose content is never text of the page.
-_SKIPPED = "script|style|noscript|template|svg|head|title|iframe|select|textarea|button"
+_SKIPPED = "script|style|noscript|template|svg|title|iframe|select|textarea|button"
 _TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({_SKIPPED})(?=[\s/>]).*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*+)>|<[!?/][^>]*>",
     re.S | re.I,
@@ -35,10 +35,11 @@ _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'
 
 # Inline elements: they do not begin a new block.
 _INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
-_VOID = set("area base col embed hr link meta param source track".split())
+# A head's end tag is optional and what it holds is skipped anyway, so its tags enclose nothing.
+_VOID = set("area base col embed head hr link meta param source track".split())
 _CLOSED_BY_BLOCK = {"p", "h1", "h2", "h3", "h4", "h5", "h6"}
 
-# Elements and parts of class or id names that hold something other than an article.
+# Elements and class or id names that hold something other than an article.
 _OTHER_TAGS = {"nav", "footer", "aside", "form", "menu", "dialog"}
 _OTHER_NAMES = set(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies consent disqus footer "
@@ -46,19 +47,79 @@ _OTHER_NAMES = set(
     "sponsor sponsored subscribe toolbar widget".split()
 )
 
+# Words that such names are joined with: "related-posts" is one, "no-sidebar" is not.
+_PLACE_WORDS = set(
+    "area bar block bottom box button buttons container content footer header inner item items left links list main page posts "
+    "primary right secondary section site top wrap wrapper".split()
+)
+_WHOLE_PAGE = {"html", "body", "main"}
+
+
+def names_other(named: str) -> bool:
+    """Whether one of the class, id or role names says that the element holds no article."""
+    parts = (set(re.findall(r"[a-z]+", name)) for name in named.split())
+    return any(p & _OTHER_NAMES and p <= _OTHER_NAMES | _PLACE_WORDS for p in parts)
+
+
+class Place:
+    """An element of a page, with the names of all elements around it and its own."""
+
+    __slots__ = ("parent", "name", "around", "named_other", "other", "words")
+
+    def __init__(self, parent: Place | None, name: str, named: str):
+        self.parent, self.name, self.words = parent, name, 0
+        own = {name, *(f".{part}" for part in re.findall(r"[a-z]+", named))} if name else ()
+        self.around: frozenset[str] = parent.around.union(own) if parent else frozenset(own)
+        self.named_other = bool(named) and name not in _WHOLE_PAGE and names_other(named)
+        self.other: bool | None = None
 
-def page_items(page: str) -> Iterator[tuple[int, str, frozenset[str]]]:
-    """Tags and blocks in page order: how many tags stand before a block, its text, and the
-    names of the elements around it."""
-    path: list[tuple[str, frozenset[str]]] = []
-    around: frozenset[str] = frozenset()
-    tags, text, at = 0, [], 0
+    def holders(self) -> Iterator[Place]:
+        """The element itself and those around it, from the inside out."""
+        place: Place | None = self
+        while place:
+            yield place
+            place = place.parent
 
-    def block() -> str:
+
+def find_others(places: list[Place]) -> None:
+    """Mark the places, parents first, that are known to hold something other than an article.
+
+    Class names do not count on elements that hold the page's article: the article or main
+    element with the most words, unless it is itself a comment or the like.
+    """
+
+    def is_article(place: Place) -> bool:
+        around = [p for p in place.holders() if p is not place]
+        aside = any(p.name in _OTHER_TAGS - {"form"} for p in around)
+        return not aside and not (place.named_other and any(p.named_other for p in around))
+
+    marked = [p for p in places if p.name in ("article", "main") and p.words and is_article(p)]
+    article = max(marked, key=lambda p: (p.name == "article", p.words), default=None)
+    holding = set(article.holders()) if article else set()
+    for place in places:
+        own = place not in holding and (place.named_other or place.name in _OTHER_TAGS)
+        header = place.name == "header" and "article" not in place.around
+        place.other = own or header or bool(place.parent and place.parent.other)
+
+
+def page_items(page: str) -> list[tuple[int, str, Place]]:
+    """Blocks in page order: how many tags stand before each, its text, and its place."""
+    here = Place(None, "", "")
+    places, found = [here], []
+    tags: list[Place] = []
+    text: list[str] = []
+    at = 0
+
+    def end_block() -> None:
+        nonlocal tags
         # Character references are decoded before white space is joined.
         words = " ".join(html.unescape("".join(text)).split())
         text.clear()
-        return words
+        if words:
+            found.append((tags, words, here))
+            tags = []
+            for place in here.holders():
+                place.words += words.count(" ") + 1
 
     for token in _TOKEN.finditer(page):
         text.append(page[at : token.start()])
@@ -67,32 +128,27 @@ def page_items(page: str) -> Iterator[tuple[int, str, frozenset[str]]]:
         if name in _INLINE or not name:
             if name == "br":
                 text.append(" ")
-            tags += bool(name)
+            if name:
+                tags.append(here)
             continue
-        if words := block():
-            yield tags, words, around
-            tags = 0
-        tags += 1
+        end_block()
         if token[2]:
-            if any(n == name for n, _ in path):
-                while path.pop()[0] != name:
-                    pass
+            closed = next((p for p in here.holders() if p.name == name), None)
+            tags.append(closed or here)
+            here = closed.parent if closed else here
         elif name not in _VOID and not token[4].endswith("/"):
-            if path and path[-1][0] in _CLOSED_BY_BLOCK:
-                path.pop()
+            if here.name in _CLOSED_BY_BLOCK:
+                here = here.parent
             named = " ".join(filter(None, (x for m in _NAMED.findall(token[4]) for x in m))).lower()
-            path.append((name, frozenset({name, *(f".{part}" for part in re.findall(r"[a-z]+", named))})))
-        around = frozenset().union(*(names for _, names in path))
+            here = Place(here, name, named)
+            places.append(here)
+            tags.append(here)
+        else:
+            tags.append(here)
     text.append(page[at:])
-    if words := block():
-        yield tags, words, around
-
-
-def is_other(around: frozenset[str]) -> bool:
-    """Whether a place is known to hold something other than an article."""
-    if around & _OTHER_TAGS or any(n[0] == "." and n[1:] in _OTHER_NAMES for n in around):
-        return True
-    return "header" in around and "article" not in around
+    end_block()
+    find_others(places)
+    return [(len(before), words, place) for before, words, place in found]
 
 
 def place_weights(pages: DataFrame, most: int = LABELLED_PAGES) -> dict[str, float]:
@@ -106,10 +162,10 @@ def place_weights(pages: DataFrame, most: int = LABELLED_PAGES) -> dict[str, flo
         found: dict[str, list[int]] = defaultdict(lambda: [0, 0])
         for batch in batches:
             for page in batch.column(0).to_pylist():
-                for _, words, around in page_items(page):
-                    if not is_other(around):
-                        for name in {*around, ""}:
-                            found[name]["article" in around] += words.count(" ") + 1
+                for _, words, place in page_items(page):
+                    if not place.other:
+                        for name in {*place.around, ""}:
+                            found[name]["article" in place.around] += words.count(" ") + 1
         columns = [list(found), [n for n, _ in found.values()], [n for _, n in found.values()]]
         yield pa.RecordBatch.from_arrays(
             [pa.array(columns[0], pa.string()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.int64())],
@@ -132,8 +188,8 @@ def best_region(page: str, weights: dict[str, float]) -> str:
     """The blocks of the region with the greatest score, joined by line feeds."""
     blocks, sums = [], []
     best, here, first = (0.0, 0, 0), 0.0, 0
-    for tags, words, around in page_items(page):
-        other = is_other(around)
+    for tags, words, place in page_items(page):
+        other, around = place.other, place.around
         known = sum(weights.get(name, 0.0) for name in around)
         # What is left out anyway must not part the article around it.
         worth = 0.0 if other else 1.0 if known >= 0 or "article" in around else -1.0

@@ -189,3 +189,19 @@ def test_scarce_domains_are_repeated_to_meet_their_share(spark, scarce):
     assert all(r.copies > 5 for r in rates if r.doc_id % 10 == 0)
     with pytest.warns(UserWarning, match="other: no labelled documents"):
         mix_domains(docs, labels, {"m": 0.5, "other": 0.5})
+
+
+def main_texts(spark, *pages: str) -> list[str]:
+    rows = spark.createDataFrame([(i, "u", page) for i, page in enumerate(pages)], "page_id long, url string, html string")
+    return [r.text for r in extract_main_text(rows).orderBy("page_id").collect()]
+
+
+def test_main_text_inside_elements_with_telling_names(spark):
+    article, comments = "<h1>Head</h1><p>One two three", '<div id="comments"><article class="comment"><p>Nice words here</article></div>'
+    pages = [
+        f'<head><title>No</title></head><body class="no-sidebar"><article class="notice">{article}</article>',
+        f'<body class="sidebar"><article class="comments-open">{article}</article>{comments}',
+        f'<form id="page"><div class="widget"><article class="post">{article}</article></div></form>{comments}',
+        f'<html><head><title>No</title><meta charset="utf-8"><body><article>{article}</article><div class="related-posts"><p>More of it</div>',
+    ]
+    assert main_texts(spark, *pages) == ["Head\nOne two three"] * 4
