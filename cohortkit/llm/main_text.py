@@ -103,7 +103,8 @@ def find_others(places: list[Place]) -> None:
 
 
 def page_items(page: str) -> list[tuple[int, str, Place]]:
-    """Blocks in page order: how many tags stand before each, its text, and its place."""
+    """Blocks in page order: how many tags stand before each, its text, and its place. Tags of and
+    in places that hold something other than an article do not count."""
     here = Place(None, "", "")
     places, found = [here], []
     tags: list[Place] = []
@@ -148,7 +149,7 @@ def page_items(page: str) -> list[tuple[int, str, Place]]:
     text.append(page[at:])
     end_block()
     find_others(places)
-    return [(len(before), words, place) for before, words, place in found]
+    return [(sum(not p.other for p in before), words, place) for before, words, place in found]
 
 
 def place_weights(pages: DataFrame, most: int = LABELLED_PAGES) -> dict[str, float]:

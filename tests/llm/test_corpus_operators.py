@@ -205,3 +205,10 @@ def test_main_text_inside_elements_with_telling_names(spark):
         f'<html><head><title>No</title><meta charset="utf-8"><body><article>{article}</article><div class="related-posts"><p>More of it</div>',
     ]
     assert main_texts(spark, *pages) == ["Head\nOne two three"] * 4
+
+
+def test_main_text_beside_long_lists_of_links(spark):
+    links = "".join(f'<li><a href="/{i}">Link {i}</a></li>' for i in range(40))
+    words = " ".join(["word"] * 30)
+    page = f'<article><h1>Short head</h1><ul class="share">{links}</ul><p>{words}</p><div class="related"><ul>{links}</ul></div><p>The end</p></article>'
+    assert main_texts(spark, page) == [f"Short head\n{words}\nThe end"]
