@@ -214,14 +214,15 @@ def test_main_text_beside_long_lists_of_links(spark):
     assert main_texts(spark, page) == [f"Short head\n{words}\nThe end"]
 
 
-def test_quality_among_much_junk(spark):
-    # Made-up texts: ordinary ones and long ones full of symbols.
+def test_quality_of_short_texts_and_among_much_junk(spark):
+    # Made-up texts: ordinary ones, ones without common words, and long ones full of symbols.
     rng = random.Random(8)
     word = lambda: "".join(rng.choice("abcdefgh") for _ in range(6))
     usual = lambda n: " ".join(rng.choice(["the", "of", "and", "to"]) if rng.random() < 0.25 else word() for _ in range(n))
     clean = {i: usual(60 if i % 2 else 300) for i in range(40)}
+    odd = {100 + i: " ".join(word() for _ in range(60)) for i in range(5)}
     junk = {200 + i: " ".join(word() + "#$" for _ in range(2000)) for i in range(60)}
-    rows = [(i, "en", t) for i, t in (clean | junk).items()] + [(1000 + i, "it", t) for i, t in junk.items()]
+    rows = [(i, "en", t) for i, t in (clean | odd | junk).items()] + [(1000 + i, "it", t) for i, t in junk.items()]
     docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
     good = spark.createDataFrame([(i,) for i in range(0, 40, 3)], "doc_id long")
     assert {r.doc_id for r in judge_quality(docs, good).where("kept").collect()} == set(clean)
