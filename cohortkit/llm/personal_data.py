@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -114,6 +115,19 @@ _SPOKEN_ADDRESS = re.compile(
 )
 _SPOKEN_PART = re.compile(rf" (?:({_AT_NAMES})|{_DOT_NAMES}) ", re.I)
 
+#: What a text must hold for any of these patterns to match. Arrow looks for it in many texts at
+#: once and far faster, so most texts are not read by them at all.
+_ANY_PART = rf"(?:{_DIGIT_NAME}|{_DOT_NAMES}|plus|[0-9])"
+_MAY_BE_DISGUISED = "|".join(
+    [
+        _INVISIBLE.pattern,
+        rf"[\[({{<]\s?(?:{_AT_NAMES}|{_DOT_NAMES}|@|\.)\s?[\])}}>]",
+        " @|@ ",
+        rf" (?:{_AT_NAMES}) [^\s.]+(?: (?:{_DOT_NAMES}) |\.)[^\s.]",
+        rf"(?:{_DIGIT_NAME}|{_DOT_NAMES}|plus)[ ().-]{{1,3}}{_ANY_PART}|[0-9][ ().-]{{1,3}}(?:{_DIGIT_NAME}|{_DOT_NAMES}|plus)",
+    ]
+)
+
 
 class PlainCharacters(dict):
     """For ``str.translate``: characters that are forms of one ASCII character, or look like one."""
@@ -172,42 +186,51 @@ def spoken_addresses(text: str) -> Iterator[tuple[int, int, str]]:
             yield m.start(), m.end(), "@" if m.group(1) else "."
 
 
-def plainer(text: str) -> Traced | None:
-    """``text`` without its disguises, or None where it has none."""
+def without_disguises(text: str) -> Traced:
+    """``text``, in which look-alikes are replaced already, with all disguises rewritten."""
     places = np.arange(len(text) + 1)
-    now = Traced(text if text.isascii() else text.translate(_PLAIN), places[:-1], places[1:])
+    now = Traced(text, places[:-1], places[1:])
     now = now.rewritten((*m.span(), "") for m in _INVISIBLE.finditer(now.text))
     now = now.rewritten((*m.span(), "@") for m in _MARKED_AT.finditer(now.text) if m.group() != "@")
     now = now.rewritten((*m.span(), ".") for m in _MARKED_DOT.finditer(now.text))
     now = now.rewritten(spoken_addresses(now.text))
-    now = now.rewritten(spelled_numbers(now.text))
-    return None if now.text == text else now
+    return now.rewritten(spelled_numbers(now.text))
+
 
+def disguised_spans(kind: str, text: str, plain: Traced, taken: list[tuple[int, int]]) -> Iterator[tuple[int, int, bool, str]]:
+    """What is found in the ``plain`` form of ``text`` only and overlaps none of the ``taken`` places."""
+    for start, end in FINDERS[kind](plain.text):
+        value, begin, stop = plain.text[start:end], int(plain.begins[start]), int(plain.ends[end - 1])
+        ending = value.rpartition(".")[2]
+        if value != text[begin:stop] and (kind != "email" or (ending.isalpha() and len(ending) > 1)):
+            if not any(a < stop and begin < b for a, b in taken):
+                yield begin, stop, True, value
 
-def find_in_text(text: str) -> list[tuple[str, int, int, bool, str]]:
-    """``kind, start, end, disguised, value`` in the order of ``KINDS`` and then of place.
+
+def find_in_texts(texts: list[str]) -> Iterator[list[tuple[str, int, int, bool, str]]]:
+    """For each text ``kind, start, end, disguised, value``, in the order of ``KINDS`` and then of place.
 
     Places count code points. ``value`` is what is meant, without its disguise. A disguised one
     that overlaps a plain one of its kind is left out.
     """
-    plain = plainer(text)
-    found = []
-    for kind, find in FINDERS.items():
-        spans = [(start, end, False, text[start:end]) for start, end in find(text)]
-        taken = [(start, end) for start, end, *_ in spans]
-        for start, end in find(plain.text) if plain else ():
-            value, begin, stop = plain.text[start:end], int(plain.begins[start]), int(plain.ends[end - 1])
-            ends_well = kind != "email" or (value.rpartition(".")[2].isalpha() and len(value.rpartition(".")[2]) > 1)
-            if ends_well and value != text[begin:stop] and not any(a < stop and begin < b for a, b in taken):
-                spans.append((begin, stop, True, value))
-        found += [(kind, *span) for span in sorted(spans)]
-    return found
+    looks = [text if text.isascii() else text.translate(_PLAIN) for text in texts]
+    suspect = pc.match_substring_regex(pa.array(looks, pa.large_string()), _MAY_BE_DISGUISED, ignore_case=True)
+    for text, look, may_be in zip(texts, looks, suspect.to_pylist(), strict=True):
+        plain = without_disguises(look) if may_be or look != text else None
+        found = []
+        for kind, find in FINDERS.items():
+            taken = list(find(text))
+            spans = [(start, end, False, text[start:end]) for start, end in taken]
+            if plain and plain.text != text:
+                spans += disguised_spans(kind, text, plain, taken)
+            found += [(kind, *span) for span in sorted(spans)]
+        yield found
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """``doc_id, spans`` for every row of ``docs(doc_id, text)``.
 
-    ``spans`` lists ``kind, start, end, disguised, value``, as ``find_in_text`` gives them. Null and
+    ``spans`` lists ``kind, start, end, disguised, value``, as ``find_in_texts`` gives them. Null and
     empty texts have none. Repeated rows and rows without a doc_id give a row each; other columns,
     whatever their names, are not read; an empty table gives none. One text is read by one task,
     whatever its length.
@@ -217,7 +240,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         names = [field.name for field in SPAN_TYPE]
         for batch in batches:
             for some in (batch.slice(i, ROWS_TOGETHER) for i in range(0, batch.num_rows, ROWS_TOGETHER)):
-                spans = [[dict(zip(names, span, strict=True)) for span in find_in_text(text.as_py() or "")] for text in some.column(1)]
+                texts = some.column(1).fill_null("").to_pylist()
+                spans = [[dict(zip(names, span, strict=True)) for span in found] for found in find_in_texts(texts)]
                 yield pa.RecordBatch.from_arrays([some.column(0), pa.array(spans, pa.list_(SPAN_TYPE))], ["doc_id", "spans"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(find, FOUND_SCHEMA)
@@ -227,11 +251,14 @@ def listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
 
 
+def n_plain(kind: str) -> Column:
+    return F.size(F.filter("spans", lambda s: (s.kind == kind) & ~s.disguised)).cast("long").alias(f"n_{kind}")
+
+
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many plain identifiers of each kind a document holds, a checksum of their places, and the
     places of all that were found, disguised ones included."""
     found = find_personal_data(read_corpus(spark, data_dir, "documents"))
     plain = F.filter("spans", lambda s: ~s.disguised)
-    counts = [F.size(F.filter("spans", lambda s, kind=kind: (s.kind == kind) & ~s.disguised)).cast("long").alias(f"n_{kind}") for kind in KINDS]
     disguised = (F.size("spans") - F.size(plain)).cast("long").alias("n_disguised")
-    return found.select("doc_id", *counts, F.sha2(listed(plain), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"), disguised)
+    return found.select("doc_id", *map(n_plain, KINDS), F.sha2(listed(plain), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"), disguised)

@@ -5,11 +5,16 @@ import re
 
 import pytest
 
-from cohortkit.llm.personal_data import find_in_text, find_personal_data, passes_luhn
+from cohortkit.llm.personal_data import document_personal_data, find_in_texts, find_personal_data, passes_luhn
 
 CARD = "4111 1111 1111 1111"
 
 
+def find_in_text(text):
+    (found,) = find_in_texts([text])
+    return found
+
+
 def plain_by_patterns(text):
     """Plain identifiers by the bare patterns, whatever time these take."""
     digits = lambda m: re.sub("[^0-9]", "", m.group())
@@ -80,3 +85,12 @@ def test_rows(spark):
     one = [("email", 2, 13, False, "jo@mail.org")]
     assert found == [(0, one), (1, one), (1, one), (2, []), (3, [])]
     assert find_personal_data(docs.limit(0)).count() == 0
+
+
+def test_counts_of_documents(spark, small_dir):
+    rows = document_personal_data(spark, small_dir).where("n_email + n_ip + n_card + n_phone > 0").collect()
+    texts = dict(spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text").collect())
+    for row in rows:
+        found = plain_by_patterns(texts[row.doc_id])
+        assert [sum(kind == k for k, *_ in found) for kind in ("email", "ip", "card", "phone")] == list(row)[1:5]
+        assert row.spans == ",".join(f"{k}:{a}:{b}" for k, a, b in found) and row.n_disguised == 0
