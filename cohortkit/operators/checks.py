@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,7 +27,7 @@ VIOLATION_SCHEMA = T.StructType(
 )
 
 
-def violations(df: DataFrame, study: str, check: str, table_name=None, column_name=None, value=None, n=None) -> DataFrame:
+def violations(df: DataFrame, study: str, check: str | Column, table_name=None, column_name=None, value=None, n=None) -> DataFrame:
     def lit_or(c, default_type="string"):
         if c is None:
             return F.lit(None).cast(default_type)
@@ -37,7 +37,7 @@ def violations(df: DataFrame, study: str, check: str, table_name=None, column_na
 
     return df.select(
         F.lit(study).alias("study"),
-        F.lit(check).alias("check"),
+        lit_or(check).alias("check"),
         lit_or(table_name).cast("string").alias("table_name"),
         lit_or(column_name).cast("string").alias("column_name"),
         lit_or(value).cast("string").alias("value"),

@@ -61,3 +61,10 @@ def filter_to_cohort(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """Rows of ``df`` whose ``key`` is in ``keys``; duplicates of ``df`` are kept, NULL never matches."""
     other = keys.select(F.col(key).alias("__cohort_key"))
     return df.join(other, df[key] == other["__cohort_key"], "left_semi")
+
+
+def cohort_participants(links: DataFrame, consent: DataFrame, studies: Sequence[str]) -> DataFrame:
+    """Distinct ``study, patno`` of the consented cohorts of several studies whose consent rows,
+    links and forms go by the same name."""
+    eligible = eligible_consent(consent, studies).select(F.col("trial").alias("study"), "trialno")
+    return links.where(F.col("study").isin(list(studies))).join(eligible, ["study", "trialno"], "left_semi").select("study", "patno").distinct()

@@ -22,7 +22,7 @@ from cohortkit.operators.joins import full_outer_join
 from cohortkit.operators.policy import Policy, apply_policy, load_policy
 from cohortkit.operators.profile import distinct_values, missingness_profile, table_dimensions
 from cohortkit.session import fresh_work_dir, materialize
-from cohortkit.sinks.publish import publish_tables, raise_on_violations, stage_tables
+from cohortkit.sinks.publish import publish_tables, raise_on_violations, refuse_existing, stage_tables
 from cohortkit.sinks.text import write_audit_tsv
 from cohortkit.sinks.verify import assert_export_matches, export_check
 from cohortkit.sources.pipe_files import LandedFiles, land_lines
@@ -285,26 +285,28 @@ class FileStudyRelease:
             root = root or fresh_work_dir(spark, "releases")
             release_date = release_date or _dt.date.today().isoformat()
             release_dir = f"{root.rstrip('/')}/{release_date}"
+        refuse_existing(spark, release_dir)
         work_dir = fresh_work_dir(spark, f"release-{self.study.name}")
         self.stage_landing(work_dir)
+        tables = self.release_tables()
+        raise_on_violations(spark, self.study.name, self.checks(tables), work_dir)
         landed = self.landed_tables()
         write_audit_tsv(table_dimensions(landed), f"{work_dir}/reports/dimensions")
         write_audit_tsv(missingness_profile(landed), f"{work_dir}/reports/missingness")
         write_audit_tsv(self.participant_manifest(), f"{work_dir}/reports/participant_manifest")
-        staged = stage_tables(spark, self.release_tables(), work_dir)
+        staged = stage_tables(spark, tables, work_dir)
         self.snapshot_dir = f"{work_dir}/snapshot"
-        raise_on_violations(spark, self.study.name, self.checks(staged), work_dir)
         if self.policy.review:
             write_audit_tsv(self.review_values(staged), f"{work_dir}/reports/free_text_review")
-        publish_tables(
-            spark,
-            staged,
-            release_dir,
-            verify=lambda: assert_export_matches(export_check(spark, staged, release_dir)),
-            note=self.snapshot_dir,
-        )
-        check = export_check(spark, staged, release_dir)
-        return check.select("table_name", F.col("written_rows").alias("n_rows"), F.col("expected_cols").alias("n_cols"))
+        verified = []
+
+        def verify(folder: str) -> None:
+            rows = export_check(spark, staged, folder).collect()
+            assert_export_matches(rows)
+            verified.extend((r.table_name, r.written_rows, r.expected_cols) for r in rows)
+
+        publish_tables(spark, staged, release_dir, verify=verify, note=self.snapshot_dir)
+        return spark.createDataFrame(verified, "table_name string, n_rows bigint, n_cols int")
 
 
 # Query entry points over one data folder -----------------------------------------------

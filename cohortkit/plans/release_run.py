@@ -30,7 +30,7 @@ def run_all(spark: SparkSession, data_dir: str, root: str, release_date: str) ->
 
     A study whose checks fail writes nothing and is reported 'failed'; the others go on.
     A study already written completely by an earlier run is skipped. Violations of failed
-    studies are collected in ``<root>/<release_date>/_run_report``.
+    studies are collected in ``<root>/<release_date>/_run_report``, one report for each run.
     """
     base = f"{root.rstrip('/')}/{release_date}"
     jobs = {
@@ -69,7 +69,7 @@ def run_all(spark: SparkSession, data_dir: str, root: str, release_date: str) ->
         report = report_parts[0]
         for p in report_parts[1:]:
             report = report.unionByName(p)
-        report.write.mode("append").parquet(f"{base}/_run_report")
+        report.write.parquet(f"{base}/_run_report/run={uuid.uuid4().hex}")
 
     interp_dir = f"{base}/interpretation"
     if "Rialto" in written and not path_exists(spark, f"{interp_dir}/{COMPLETE_MARKER}"):

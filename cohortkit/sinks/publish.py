@@ -1,17 +1,16 @@
-"""Publishing a release: stage, check, write once, verify.
+"""Publishing a release: check, write aside, verify, then publish at once.
 
 Flow of every release job:
 
-1. Build the release tables lazily and stage them as a typed Parquet snapshot in a fresh work
-   folder under ``spark.checkpoint.dir``. This cuts the lineage (a lost executor recomputes
-   from the snapshot, not from the source joins) and lets the checks and the text export read
-   the tables without recomputing them.
-2. Run every check on the snapshot in one action; on any violation write a violation report
-   and raise ``ReleaseCheckError``. Nothing reaches the release folder.
-3. Write each table as text into a private staging folder beside the release, then rename it into
-   ``<release_dir>/<table>``. A table folder therefore appears complete or not at all; a rerun
-   after a stop skips tables already in place, so each is written exactly once.
-4. Verify the written files, then mark the release complete. A completed release is never overwritten.
+1. Run every check over the source tables and the release tables as they would be written, in one
+   job. On any violation write a violation report and raise ``ReleaseCheckError``: no release table
+   has been written anywhere by then.
+2. Write each table as text into a folder of this run beside the release, and verify the files.
+3. Rename that folder to the release. A release therefore appears complete or not at all, and all
+   of its tables show one state of the data. A rerun after a stop starts anew from the current
+   consent; what a stopped run left in its own folder is never read again.
+
+A release that exists is never overwritten.
 """
 
 from __future__ import annotations
@@ -40,7 +39,7 @@ class ReleaseCheckError(RuntimeError):
 
 
 class ReleaseExistsError(RuntimeError):
-    """The release folder already holds a completed release."""
+    """The release folder exists already."""
 
 
 def _fs(spark: SparkSession, path: str):
@@ -89,27 +88,30 @@ def publish_tables(
     tables: Mapping[str, DataFrame],
     release_dir: str,
     writer: Callable[[DataFrame, str], None] = write_release_tsv,
-    verify: Callable[[], None] | None = None,
+    verify: Callable[[str], None] | None = None,
     note: str = "",
 ) -> None:
-    """Write every table under ``release_dir`` exactly once (see module docs).
+    """Write all tables and let them appear together as ``release_dir`` (see module docs).
 
-    ``verify`` raises if the written files are wrong; the release then stays incomplete. ``note``
-    is kept in the completion marker.
+    ``verify`` gets the folder of the written tables and raises if they are wrong; nothing is
+    published then. ``note`` is kept in the completion marker.
     """
-    if path_exists(spark, f"{release_dir}/{COMPLETE_MARKER}"):
-        raise ReleaseExistsError(f"{release_dir} already holds a completed release")
-    run = uuid.uuid4().hex
+    release_dir = release_dir.rstrip("/")
+    refuse_existing(spark, release_dir)
+    staging = f"{release_dir}-staging-{uuid.uuid4().hex}"
     for name, df in tables.items():
-        final = f"{release_dir}/{name}"
-        if path_exists(spark, f"{final}/_SUCCESS"):
-            continue
-        staging = f"{release_dir.rstrip('/')}-staging-{run}/{name}"
-        writer(df, staging)
-        rename(spark, staging, final)
+        writer(df, f"{staging}/{name}")
     if verify:
-        verify()
-    write_marker(spark, f"{release_dir}/{COMPLETE_MARKER}", note)
+        verify(staging)
+    write_marker(spark, f"{staging}/{COMPLETE_MARKER}", note)
+    # Another run may have finished meanwhile.
+    refuse_existing(spark, release_dir)
+    rename(spark, staging, release_dir)
+
+
+def refuse_existing(spark: SparkSession, release_dir: str) -> None:
+    if path_exists(spark, release_dir):
+        raise ReleaseExistsError(f"{release_dir} already holds a release")
 
 
 def run_release(
@@ -118,13 +120,8 @@ def run_release(
     tables: Mapping[str, DataFrame],
     checks: Callable[[Mapping[str, DataFrame]], DataFrame | None],
     release_dir: str,
-    work_dir: str | None = None,
-) -> dict[str, DataFrame]:
-    """Stage, check and publish one study's release; returns the staged snapshot tables."""
-    if path_exists(spark, f"{release_dir}/{COMPLETE_MARKER}"):
-        raise ReleaseExistsError(f"{release_dir} already holds a completed release")
-    work_dir = work_dir or fresh_work_dir(spark, f"release-{study}")
-    staged = stage_tables(spark, tables, work_dir)
-    raise_on_violations(spark, study, checks(staged), work_dir)
-    publish_tables(spark, staged, release_dir)
-    return staged
+) -> None:
+    """Check and publish one study's release."""
+    refuse_existing(spark, release_dir)
+    raise_on_violations(spark, study, checks(tables), fresh_work_dir(spark, f"release-{study}"))
+    publish_tables(spark, tables, release_dir)

@@ -30,7 +30,12 @@ def _as_text(c: Column, dtype: T.DataType) -> Column:
 
 def as_text_columns(df: DataFrame) -> DataFrame:
     """Every column rendered as the text the release files carry."""
-    return df.select([_as_text(F.col(f"`{f.name}`"), f.dataType).alias(f.name) for f in df.schema.fields])
+
+    def text(f: T.StructField) -> Column | str:
+        name = f"`{f.name}`"
+        return name if isinstance(f.dataType, T.StringType) else _as_text(F.col(name), f.dataType).alias(f.name)
+
+    return df.select([text(f) for f in df.schema.fields])
 
 
 def write_release_tsv(df: DataFrame, path: str, mode: str = "errorifexists", order_by: list[str] | None = None) -> None:

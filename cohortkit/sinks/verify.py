@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -68,8 +68,8 @@ def export_check(spark: SparkSession, tables: Mapping[str, DataFrame], release_d
     )
 
 
-def assert_export_matches(check: DataFrame) -> None:
-    """Fail when any table's written dimensions differ from the computed ones."""
-    bad = check.where(~F.col("matches")).collect()
+def assert_export_matches(check: list[Row]) -> None:
+    """Fail when any table's written dimensions, as ``export_check`` gives them, differ from the computed ones."""
+    bad = [r for r in check if not r.matches]
     if bad:
         raise RuntimeError(f"written release differs from computed tables: {[r.asDict() for r in bad]}")

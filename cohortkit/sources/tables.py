@@ -115,6 +115,7 @@ SCHEMAS: dict[str, T.StructType] = {
         ("origin", _S), ("patientid", _S), ("trialno", _S), ("sample_type", _S), ("received", _D)
     ),
     "rialto_lines": _schema(("file_name", _S), ("line_no", _I), ("line", _S)),
+    "edit_arrivals": _schema(("consent_id", _L), ("edited_at", _TS), ("arrived_at", _TS)),
     "release_policy": _schema(("study", _S), ("table_name", _S), ("column_name", _S), ("action", _S)),
 }
 
@@ -141,6 +142,12 @@ class Tables:
         self.data_dir = data_dir
         self._cache: dict[str, DataFrame] = {}
 
+    @property
+    def clinical_forms(self) -> DataFrame:
+        """One row per filled-in form, in the struct named after the form. Forms differ between
+        deliveries, so they are read with the nested schema that they are stored with."""
+        return self.spark.read.parquet(f"{self.data_dir.rstrip('/')}/clinical_forms.parquet")
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)

@@ -21,6 +21,8 @@ TABLES = [
     "biobank_rows",
     "rialto_lines",
     "release_policy",
+    "edit_arrivals",
+    "clinical_forms",
 ]
 
 

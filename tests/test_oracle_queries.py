@@ -10,6 +10,8 @@ from cohortkit.plans import consent_history as ch
 from cohortkit.plans import database_release as dbr
 from cohortkit.plans import flair
 from cohortkit.plans import identifier_audits as ia
+from cohortkit.plans import outcomes as oc
+from cohortkit.plans import release_planning as rp
 from cohortkit.plans import sample_audits as sa
 from cohortkit.streaming import consent_edits as ce
 from oracle import assert_same
@@ -48,6 +50,12 @@ CASES = {
     "consent_manifest_upsert": (ch.consent_manifest_upsert, ch.CONSENT_MANIFEST_UPSERT_SQL),
     "consent_as_of": (ch.consent_as_of, ch.CONSENT_AS_OF_SQL),
     "cohort_changes_between": (ch.cohort_changes_between, ch.COHORT_CHANGES_BETWEEN_SQL),
+    "participant_outcomes": (oc.participant_outcomes, oc.PARTICIPANT_OUTCOMES_SQL),
+    "survival_curves": (oc.survival_curves, oc.SURVIVAL_CURVES_SQL),
+    "assessment_history": (oc.assessment_history, oc.ASSESSMENT_HISTORY_SQL),
+    "appending_release_delta": (rp.appending_release_delta, rp.APPENDING_RELEASE_DELTA_SQL),
+    "consent_edit_lateness": (rp.consent_edit_lateness, rp.CONSENT_EDIT_LATENESS_SQL),
+    "disclosure_risk_profile": (rp.disclosure_risk_profile, rp.DISCLOSURE_RISK_PROFILE_SQL),
 }
 
 

@@ -15,6 +15,7 @@ from cohortkit.plans import flair
 from cohortkit.plans import interpretation as ie
 from cohortkit.plans import release_run as rr
 from cohortkit.sinks.publish import COMPLETE_MARKER, ReleaseCheckError, ReleaseExistsError, publish_tables
+from cohortkit.sinks.text import write_release_tsv
 from cohortkit.sinks.verify import export_check
 
 
@@ -50,26 +51,29 @@ def test_failed_checks_write_nothing(spark, small_dir, odd_dir, scratch_dir):
     assert report.where(F.col("check") == "invalid_month_text").count() > 0
 
 
-def test_resume_writes_each_table_once(spark, small_dir, scratch_dir):
-    t = {"a": spark.range(5).withColumn("x", F.lit("v")), "b": spark.range(3)}
+def test_a_stopped_release_starts_anew(spark, scratch_dir):
+    """Between a stop and the rerun a participant withdraws; no written table may show them."""
+    people = spark.createDataFrame([(1,), (2,)], "patno long")
     release = f"{scratch_dir}/r"
     calls = []
 
-    def flaky(df, path):
+    def stopping(df, path):
         calls.append(path.rsplit("/", 1)[-1])
         if calls == ["a", "b"]:
             raise RuntimeError("stopped")  # a stop while writing the second table
-        from cohortkit.sinks.text import write_release_tsv
-
         write_release_tsv(df, path)
 
     with pytest.raises(RuntimeError):
-        publish_tables(spark, t, release, writer=flaky)
-    assert os.path.exists(f"{release}/a/_SUCCESS") and not os.path.exists(f"{release}/b")
-    publish_tables(spark, t, release, writer=flaky)
-    assert calls == ["a", "b", "b"]
-    check = {r.table_name: r.matches for r in export_check(spark, t, release).collect()}
+        publish_tables(spark, {"a": people, "b": people}, release, writer=stopping)
+    assert not os.path.exists(release)
+    left = people.where("patno = 2")
+    publish_tables(spark, {"a": left, "b": left}, release, writer=stopping)
+    assert calls == ["a", "b", "a", "b"] and sorted(n for n in os.listdir(release) if n[0] not in "._") == ["a", "b"]
+    assert all(line in ("patno", "2") for name in "ab" for file in _lines(f"{release}/{name}") for line in file)
+    check = {r.table_name: r.matches for r in export_check(spark, {"a": left, "b": left}, release).collect()}
     assert check == {"a": True, "b": True}
+    with pytest.raises(ReleaseExistsError):
+        publish_tables(spark, {"a": left}, release)
 
 
 def test_export_check_catches_a_broken_file(spark, scratch_dir):

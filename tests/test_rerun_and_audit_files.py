@@ -10,15 +10,16 @@ from cohortkit.sinks.text import write_audit_tsv
 from cohortkit.streaming.consent_edits import consent_edit_stream_state
 
 
-def test_release_that_fails_verification_stays_incomplete(spark, scratch_dir):
-    def wrong():
+def test_release_that_fails_verification_is_not_published(spark, scratch_dir):
+    def wrong(written):
+        assert path_exists(spark, f"{written}/t/_SUCCESS")
         raise AssertionError("rows differ")
 
     folder = os.path.join(scratch_dir, "release")
     with pytest.raises(AssertionError):
         publish_tables(spark, {"t": spark.range(3)}, folder, verify=wrong)
-    assert not path_exists(spark, f"{folder}/{COMPLETE_MARKER}")
-    publish_tables(spark, {"t": spark.range(3)}, folder, verify=lambda: None)
+    assert not path_exists(spark, folder)
+    publish_tables(spark, {"t": spark.range(3)}, folder, verify=lambda written: None)
     assert path_exists(spark, f"{folder}/{COMPLETE_MARKER}")
     assert [n for n in os.listdir(folder) if not n.startswith(".")] and "t" in os.listdir(folder)
 
