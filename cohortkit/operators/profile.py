@@ -1,84 +1,48 @@
 """Table profiles: dimensions, missing values and approximate distinct counts.
 
-Each profile is one aggregation pass per table (all columns at once), then an unpivot to
-long form, so the cost is one scan per table whatever its width.
+The fields of all tables are aggregated together, by table and column, so one pass over the data
+serves any number of tables of any width.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _stack(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def _q(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def table_dimensions(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """``table_name, n_rows, n_cols``."""
-    return _stack(
-        [
-            df.agg(F.count(F.lit(1)).alias("n_rows")).select(
-                F.lit(name).alias("table_name"), "n_rows", F.lit(len(df.columns)).cast("int").alias("n_cols")
-            )
-            for name, df in tables.items()
-        ]
-    )
+def field_profile(fields: DataFrame, **measures: Column) -> DataFrame:
+    """``table_name, column_name, n_rows, n_missing`` and the given measures of ``value``, for every
+    column of ``fields`` (see ``LandedFiles.fields``), also of tables without rows."""
+    counted = fields.groupBy("table_name", "column_name").agg(F.count("value").alias("n_filled"), *[m.alias(name) for name, m in measures.items()])
+    # A window holds one row for each column of a table.
+    n_rows = F.max(F.when(F.col("column_name").isNull(), F.col("n_filled"))).over(Window.partitionBy("table_name"))
+    rows = counted.withColumn("n_rows", n_rows).where("column_name is not null")
+    return rows.select("table_name", "column_name", "n_rows", (F.col("n_rows") - F.col("n_filled")).alias("n_missing"), *measures)
 
 
-def missingness_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
+def missingness_profile(fields: DataFrame) -> DataFrame:
     """``table_name, column_name, n_missing, n_rows`` for every column of every table."""
-    parts = []
-    for name, df in tables.items():
-        aggs = [F.count(F.lit(1)).alias("__rows")] + [
-            F.count_if(F.col(_q(c)).isNull()).alias(f"m{i}") for i, c in enumerate(df.columns)
-        ]
-        wide = df.agg(*aggs)
-        long = wide.select(
-            F.explode(
-                F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"m{i}").alias("n_missing")) for i, c in enumerate(df.columns)])
-            ).alias("kv"),
-            "__rows",
-        )
-        parts.append(long.select(F.lit(name).alias("table_name"), "kv.column_name", "kv.n_missing", F.col("__rows").alias("n_rows")))
-    return _stack(parts)
-
-
-def approx_distinct_profile(tables: Mapping[str, DataFrame], rsd: float = 0.01) -> DataFrame:
+    return field_profile(fields).select("table_name", "column_name", "n_missing", "n_rows")
+
+
+def table_dimensions(fields: DataFrame) -> DataFrame:
+    """``table_name, n_rows, n_cols``."""
+    return field_profile(fields).groupBy("table_name").agg(F.max("n_rows").alias("n_rows"), F.count("*").cast("int").alias("n_cols"))
+
+
+def approx_distinct_profile(fields: DataFrame, rsd: float = 0.01) -> DataFrame:
     """``table_name, column_name, n_rows, n_null, n_distinct_approx``.
 
-    Each table is unpivoted to ``(column_name, value)`` and aggregated by column name, so a
-    single HyperLogLog++ sketch definition serves every column: the sketch state per group
-    is fixed (a few kilobytes), partial sketches are merged across partitions, and the plan
-    does not grow with the number of columns. With a relative standard deviation of 1% the
-    5% error bound is five deviations wide.
+    One HyperLogLog++ sketch serves every column: the sketch of a column has a fixed size of a few
+    kilobytes, and partial ones are merged across partitions. With a relative standard deviation
+    of 1% the 5% error bound is five deviations wide.
     """
-    parts = []
-    for name, df in tables.items():
-        long = df.select(
-            F.explode(
-                F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(_q(c)).cast("string").alias("value")) for c in df.columns])
-            ).alias("kv")
-        ).select("kv.column_name", "kv.value")
-        parts.append(
-            long.groupBy("column_name")
-            .agg(
-                F.count(F.lit(1)).alias("n_rows"),
-                F.count_if(F.col("value").isNull()).alias("n_null"),
-                F.approx_count_distinct("value", rsd).cast("double").alias("n_distinct_approx"),
-            )
-            .select(F.lit(name).alias("table_name"), "column_name", "n_rows", "n_null", "n_distinct_approx")
-        )
-    return _stack(parts)
+    profile = field_profile(fields, n_distinct_approx=F.approx_count_distinct("value", rsd).cast("double"))
+    return profile.select("table_name", "column_name", "n_rows", F.col("n_missing").alias("n_null"), "n_distinct_approx")
 
 
 def distinct_values(df: DataFrame, table_name: str, columns: list[str]) -> DataFrame:

@@ -20,6 +20,7 @@ from cohortkit.operators.checks import tab_newline_violations, violations
 from cohortkit.operators.cohort import filter_to_cohort
 from cohortkit.operators.joins import full_outer_join
 from cohortkit.operators.policy import Policy, apply_policy, load_policy
+from cohortkit.operators import profile
 from cohortkit.operators.profile import distinct_values, missingness_profile, table_dimensions
 from cohortkit.session import fresh_work_dir, materialize
 from cohortkit.sinks.publish import publish_tables, raise_on_violations, refuse_existing, stage_tables
@@ -224,7 +225,7 @@ class FileStudyRelease:
         for name, df in self.landed_tables().items():
             df = self._renamed(name, df)
             if "PersonId" not in df.columns:
-                continue  # a table without the participant key cannot be filtered, so it is not released
+                continue  # see unreleased_tables
             birth = self.study.birth_dates.get(_suffix(name, self.study))
             if birth and birth[0] in df.columns:
                 df = df.withColumn(birth[1], dob_text_year(F.col(birth[0]))).drop(birth[0])
@@ -240,6 +241,19 @@ class FileStudyRelease:
         out["genomes"] = apply_policy(genomes, self.policy, "genomes") if apply_deny_list else genomes
         return out
 
+    def unreleased_tables(self) -> DataFrame:
+        """Landed tables that are not released, as they have no participant key to filter them by."""
+        names = [(name,) for name in self.landed.table_names() if "PersonId" not in self.landed.columns(name)]
+        return self.spark.createDataFrame(names, "table_name string")
+
+    def released_trialnos(self) -> DataFrame:
+        """Distinct trial numbers that the release shows, without building it: those of eligible
+        people with a row in any released table, and those of the released genomes."""
+        people = self.landed.fields().where("column_name = 'PersonId'").select(_whole(F.col("value")).alias("person_id")).distinct()
+        eligible = self.eligible_manifest().select("person_id")
+        shown = self.crosswalk().join(people, "person_id", "left_semi").join(eligible, "person_id", "left_semi")
+        return shown.select("trialno").unionByName(self.genomes().select("trialno")).where("trialno <> ''").distinct()
+
     # checks ------------------------------------------------------------------------------
     def deny_list_violations(self) -> DataFrame:
         """Denied columns that occur in no landed table of the study (exact names)."""
@@ -290,9 +304,10 @@ class FileStudyRelease:
         self.stage_landing(work_dir)
         tables = self.release_tables()
         raise_on_violations(spark, self.study.name, self.checks(tables), work_dir)
-        landed = self.landed_tables()
-        write_audit_tsv(table_dimensions(landed), f"{work_dir}/reports/dimensions")
-        write_audit_tsv(missingness_profile(landed), f"{work_dir}/reports/missingness")
+        fields = self.landed.fields()
+        write_audit_tsv(table_dimensions(fields), f"{work_dir}/reports/dimensions")
+        write_audit_tsv(missingness_profile(fields), f"{work_dir}/reports/missingness")
+        write_audit_tsv(self.unreleased_tables(), f"{work_dir}/reports/unreleased_tables")
         write_audit_tsv(self.participant_manifest(), f"{work_dir}/reports/participant_manifest")
         staged = stage_tables(spark, tables, work_dir)
         self.snapshot_dir = f"{work_dir}/snapshot"
@@ -326,7 +341,7 @@ def clinical_file_landing(spark: SparkSession, data_dir: str, out_dir: str | Non
     names = landed.table_names()
     for name in names:
         landed.table(name).write.mode("errorifexists").parquet(f"{out_dir}/{name}")
-    landed.quarantine().write.mode("errorifexists").parquet(f"{out_dir}/_quarantine")
+    landed.quarantine("line").write.mode("errorifexists").parquet(f"{out_dir}/_quarantine")
     parts = [
         spark.read.parquet(f"{out_dir}/{name}")
         .agg(F.count(F.lit(1)).alias("n_rows"))
@@ -361,17 +376,15 @@ def base_projections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rialto_table_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return table_dimensions(FileStudyRelease(spark, data_dir, RIALTO).landed.tables())
+    return table_dimensions(FileStudyRelease(spark, data_dir, RIALTO).landed.fields())
 
 
 def rialto_missingness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return missingness_profile(FileStudyRelease(spark, data_dir, RIALTO).landed.tables())
+    return missingness_profile(FileStudyRelease(spark, data_dir, RIALTO).landed.fields())
 
 
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    from cohortkit.operators.profile import approx_distinct_profile as profile
-
-    return profile(land_lines(Tables(spark, data_dir).rialto_lines).tables())
+    return profile.approx_distinct_profile(land_lines(Tables(spark, data_dir).rialto_lines).fields())
 
 
 def deny_list_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -407,27 +420,27 @@ def dob_year_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rialto_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FileStudyRelease(spark, data_dir, RIALTO).crosswalk().select("person_id", "patient_no", "hospital_site", "trialno")
+    return FileStudyRelease(spark, data_dir, RIALTO, stage=False).crosswalk().select("person_id", "patient_no", "hospital_site", "trialno")
 
 
 def cll210_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FileStudyRelease(spark, data_dir, CLL210).crosswalk().select("person_id", "trialno")
+    return FileStudyRelease(spark, data_dir, CLL210, stage=False).crosswalk().select("person_id", "trialno")
 
 
 def rialto_participant_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FileStudyRelease(spark, data_dir, RIALTO).participant_manifest()
+    return FileStudyRelease(spark, data_dir, RIALTO, stage=False).participant_manifest()
 
 
 def cll210_participant_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FileStudyRelease(spark, data_dir, CLL210).participant_manifest()
+    return FileStudyRelease(spark, data_dir, CLL210, stage=False).participant_manifest()
 
 
 def rialto_genomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FileStudyRelease(spark, data_dir, RIALTO).genomes()
+    return FileStudyRelease(spark, data_dir, RIALTO, stage=False).genomes()
 
 
 def cll210_genomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FileStudyRelease(spark, data_dir, CLL210).genomes()
+    return FileStudyRelease(spark, data_dir, CLL210, stage=False).genomes()
 
 
 def rialto_release(

@@ -39,13 +39,13 @@ def harvest_trialnos(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def release_trialnos(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Trial numbers of the built (not necessarily written) clinical releases per study."""
+    """Trial numbers that each study's clinical release shows."""
     t = Tables(spark, data_dir)
     return {
         "admire": harvest_trialnos(dbr.release_tables(t, ADMIRE)),
         "arctic": harvest_trialnos(dbr.release_tables(t, ARCTIC)),
-        "cll210": harvest_trialnos(FileStudyRelease(spark, data_dir, CLL210, stage=False).release_tables()),
-        "rialto": harvest_trialnos(FileStudyRelease(spark, data_dir, RIALTO, stage=False).release_tables()),
+        "cll210": FileStudyRelease(spark, data_dir, CLL210, stage=False).released_trialnos(),
+        "rialto": FileStudyRelease(spark, data_dir, RIALTO, stage=False).released_trialnos(),
     }
 
 

@@ -162,4 +162,4 @@ def release_leak_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.where(F.col("n") > 0)
+    return out.groupBy("study", "table_name", "kind").agg(F.sum("n").alias("n")).where(F.col("n") > 0)

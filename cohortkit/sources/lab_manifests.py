@@ -20,8 +20,9 @@ HEADER_LINE = 7
 SAMPLE_ID = "Sample ID"
 SAMPLE_WELL = "Sample Well"
 
-# One comma-separated field: quoted (doubled quotes inside) or a run of non-comma characters.
-CSV_FIELD_PATTERN = r'(?<=^|,)("(?:[^"]++|"")*+"|[^,]*+)'
+# One comma-separated field: quoted (doubled quotes inside, and whatever follows the closing quote)
+# or a run of non-comma characters.
+CSV_FIELD_PATTERN = r'(?<=^|,)("(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
 
 
 def csv_fields(line: Column) -> Column:

@@ -10,8 +10,8 @@ inside it is a literal quote. An empty field or exactly ``NA`` is NULL; all othe
 unchanged. Data lines whose field count differs from their header go to quarantine.
 
 Only headers (one row per file) are brought to the driver, to learn each table's columns;
-all data stays distributed. Each data line finds its header through a broadcast join whose
-size is the number of files, which is known before the join is planned.
+all data stays distributed. Each data line finds its header through a join with one row per
+file, whose size Spark knows before it plans the join.
 """
 
 from __future__ import annotations
@@ -22,13 +22,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-# One field: a quoted field (with doubled quotes inside) or a run of non-'|' characters,
-# starting at the line start or right after a '|'. Possessive quantifiers keep matching
+# One field: a quoted field (with doubled quotes inside, and whatever stands between its closing
+# quote and the next '|') or a run of non-'|' characters, starting at the line start or right after a '|'. Possessive quantifiers keep matching
 # linear and stack-safe on fields tens of kilobytes long.
-FIELD_PATTERN = r'(?<=^|\|)("(?:[^"]++|"")*+"|[^|]*+)'
-
-# Broadcast a header table only up to this many files; beyond it, a shuffle join.
-MAX_BROADCAST_FILES = 100_000
+FIELD_PATTERN = r'(?<=^|\|)("(?:[^"]++|"")*+"[^|]*+|[^|]*+)'
 
 
 def split_fields(line: Column) -> Column:
@@ -39,8 +36,8 @@ def split_fields(line: Column) -> Column:
 def field_value(raw: Column) -> Column:
     """Unquote a raw field and map empty text and 'NA' to NULL.
 
-    A raw field that starts and ends with '"' is a quoted field (the splitter only returns
-    such a field for a properly closed quote); its doubled quotes become single quotes. The
+    A raw field that starts and ends with '"' is a quoted field; its doubled quotes become single
+    quotes. One with text after its closing quote is kept as it stands. The
     NULL test looks at the raw text, so the unquoted value is built once.
     """
     quoted = raw.startswith('"') & raw.endswith('"') & (F.length(raw) >= 2)
@@ -77,29 +74,31 @@ class LandedFiles:
         holds each column's 1-based position in the line's own header (0 when absent),
         worked out once per file on the driver."""
         lines = self.raw_lines if files is None else self.raw_lines.where(F.col("file_name").isin(files))
-        data = lines.where(F.col("line_no") > 1).select("file_name", "line_no", split_fields(F.col("line")).alias("fields"))
+        data = lines.where(F.col("line_no") > 1).select("file_name", "line_no", "line", split_fields(F.col("line")).alias("fields"))
         # Every field of a line is unquoted once, into an array the columns index into, so a
         # column is a small lookup however many times later filters mention it.
         data = data.withColumn("vals", F.transform("fields", field_value))
-        # The headers are already on the driver (one row per file); shipping them back as a
-        # broadcast avoids rescanning the lines for line 1.
-        wanted = [r for r in self.header_rows if files is None or r.file_name in set(files)]
+        # The headers are already on the driver (one row per file), so the lines are not scanned
+        # again for them. Spark knows their size, and broadcasts them while they are small.
+        chosen = None if files is None else set(files)
+        wanted = [r for r in self.header_rows if chosen is None or r.file_name in chosen]
+
+        table_columns = {name: self.columns(name) for name in {r.table_name for r in wanted}} if columns is None else {}
 
         def positions(r) -> list[int]:
             # Without explicit columns, each file gets positions for its own table's columns.
-            cols = columns if columns is not None else self.columns(r.table_name)
+            cols = columns if columns is not None else table_columns[r.table_name]
             return [list(r.header).index(c) + 1 if c in r.header else 0 for c in cols]
 
         header_side = self.raw_lines.sparkSession.createDataFrame(
             [(r.file_name, r.table_name, list(r.header), r.n_header_fields, positions(r)) for r in wanted],
             "file_name string, table_name string, header array<string>, n_header_fields int, idx array<int>",
         )
-        if len(wanted) <= MAX_BROADCAST_FILES:
-            header_side = F.broadcast(header_side)
         return data.join(header_side, "file_name", "inner").select(
             "file_name",
             "table_name",
             "line_no",
+            "line",
             "fields",
             F.size("fields").cast("int").alias("n_fields"),
             "n_header_fields",
@@ -137,12 +136,28 @@ class LandedFiles:
     def n_files(self, table: str) -> int:
         return len(self.files_of(table))
 
-    def quarantine(self) -> DataFrame:
-        """``file_name, line_no, n_fields, n_header_fields`` of lines that do not fit their header."""
+    def quarantine(self, *more: str) -> DataFrame:
+        """``file_name, line_no, n_fields, n_header_fields`` of lines that do not fit their header;
+        ``more`` may name the ``line`` itself."""
         return self.lines.where(F.col("n_fields") != F.col("n_header_fields")).select(
-            "file_name", "line_no", "n_fields", "n_header_fields"
+            "file_name", "line_no", "n_fields", "n_header_fields", *more
         )
 
+    def fields(self) -> DataFrame:
+        """``table_name, column_name, value`` of every field of every accepted line, in one pass over
+        all tables.
+
+        A line also has a row without a column name, whose value is never NULL, and each column of
+        a table one with a NULL value. Counts of values by column thus name every column, and the
+        rows without a name give the table's number of lines.
+        """
+        accepted = self.parsed(columns=[]).where(F.col("n_fields") == F.col("n_header_fields"))
+        names = F.concat("header", F.array(F.lit(None).cast("string"))).alias("column_name")
+        values = F.concat("vals", F.array(F.lit(""))).alias("value")
+        held = accepted.select("table_name", names, values).select("table_name", F.inline(F.arrays_zip("column_name", "value")))
+        columns = [(name, column, None) for name in self.table_names() for column in [None, *self.columns(name)]]
+        return held.unionByName(self.raw_lines.sparkSession.createDataFrame(columns, "table_name string, column_name string, value string"))
+
     def table(self, table: str) -> DataFrame:
         """One landed table: every column as text, stacked by name across files. Each column
         picks its value by the position of its name in the line's own header (absent names
@@ -160,21 +175,11 @@ class LandedFiles:
         return {name: self.table(name) for name in self.table_names()}
 
     def stage(self, path: str) -> dict[str, DataFrame]:
-        """Parse all accepted lines of all tables in one job into a snapshot partitioned by
-        table name, and return each table as a projection of its partition."""
-        accepted = self.parsed().where(F.col("n_fields") == F.col("n_header_fields"))
-        accepted.select("table_name", "vals", "idx").write.partitionBy("table_name").parquet(path)
-        snapshot = self.raw_lines.sparkSession.read.parquet(path)
-        out = {}
+        """Write each table with its own columns, and return the tables as read from there. Whoever
+        needs two columns then reads two."""
         for name in self.table_names():
-            rows = snapshot.where(F.col("table_name") == name)
-            out[name] = rows.select(
-                *[
-                    F.when(F.col("idx")[i] > 0, F.element_at(F.col("vals"), F.greatest(F.col("idx")[i], F.lit(1)))).alias(c)
-                    for i, c in enumerate(self.columns(name))
-                ]
-            )
-        return out
+            self.table(name).write.parquet(f"{path}/{name}")
+        return {name: self.raw_lines.sparkSession.read.parquet(f"{path}/{name}") for name in self.table_names()}
 
 
 def land_lines(lines: DataFrame, name_filter: str | None = None) -> LandedFiles:

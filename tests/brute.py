@@ -26,10 +26,9 @@ def split_quoted(line: str, sep: str) -> list[str]:
                         continue
                     break
                 j += 1
-            if j < n:  # a closed quoted field; text after the closing quote up to sep is dropped
-                end = j + 1
-                fields.append(line[i:end])
-                k = line.find(sep, end)
+            if j < n:  # a closed quoted field, with any text between the closing quote and sep
+                k = line.find(sep, j + 1)
+                fields.append(line[i:] if k == -1 else line[i:k])
                 if k == -1:
                     return fields
                 i = k + 1

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import re
 from collections import Counter
 
@@ -11,6 +12,8 @@ import pytest
 from brute import land, read_rows
 from cohortkit.plans import file_release as fr
 from cohortkit.plans import interpretation as ie
+from cohortkit.plans.reconciliation import harvest_trialnos
+from cohortkit.sinks.publish import ReleaseCheckError
 from cohortkit.sources.tables import SEQUENCING_COLUMNS
 
 
@@ -198,3 +201,24 @@ def test_sample_entities_match_python(spark, small_dir):
                         b["sample_40_date"] if b else None, content)] += 1
     assert Counter(tuple(r) for r in ie.germline_samples_entity(spark, small_dir).collect()) == want_g
     assert Counter(tuple(r) for r in ie.tumour_samples_entity(spark, small_dir).collect()) == want_t
+
+
+@pytest.mark.parametrize("study", [fr.RIALTO, fr.CLL210], ids=lambda s: s.name)
+def test_released_trialnos_are_those_of_the_built_release(spark, small_dir, odd_dir, study):
+    for folder in (small_dir, odd_dir):
+        job = fr.FileStudyRelease(spark, folder, study, stage=False)
+        built = {r.trialno for r in harvest_trialnos(job.release_tables()).collect()}
+        assert built and {r.trialno for r in job.released_trialnos().collect()} == built
+
+
+def test_a_misspelt_denied_column_stops_the_release(spark, small_dir, scratch_dir):
+    for name in os.listdir(small_dir):
+        if name != "release_policy.parquet":
+            os.symlink(f"{small_dir}/{name}", f"{scratch_dir}/{name}")
+    policy = spark.read.parquet(f"{small_dir}/release_policy.parquet")
+    typo = spark.createDataFrame([("Rialto", None, "NHSNumbr", "drop")], policy.schema)  # a made-up typing error
+    policy.unionByName(typo).write.parquet(f"{scratch_dir}/release_policy.parquet")
+    assert [tuple(r) for r in fr.deny_list_check(spark, scratch_dir).collect()] == [("Rialto", "NHSNumbr")]
+    with pytest.raises(ReleaseCheckError):
+        fr.rialto_release(spark, scratch_dir, root=f"{scratch_dir}/out", release_date="d")
+    assert not os.path.exists(f"{scratch_dir}/out")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from brute import components, land, read_rows, split_quoted
 from cohortkit.functions import compose_trialno
 from cohortkit.plans import file_release as fr
+from cohortkit.operators.profile import approx_distinct_profile, table_dimensions
 from cohortkit.sources.pipe_files import DuplicateHeaderError, land_lines
 
 
@@ -26,6 +27,20 @@ def test_split_on_small_made_up_lines(spark):
     assert (None, None) in table
 
 
+def test_text_after_a_closing_quote_is_kept(spark):
+    df = spark.createDataFrame([("f.txt", 1, "h1|h2"), ("f.txt", 2, '"a|b"c|d')], "file_name string, line_no int, line string")
+    assert [tuple(r) for r in land_lines(df).table("f").collect()] == [('"a|b"c', "d")]
+
+
+def test_profiles_name_every_column(spark):
+    # Table E has no rows, and column C of table T only a file without rows.
+    rows = [("T.txt", 1, "A|B"), ("T.txt", 2, "1|"), ("T.txt", 3, "1|NA"), ("x/T.txt", 1, "C|A"), ("E.txt", 1, "A")]
+    fields = land_lines(spark.createDataFrame(rows, "file_name string, line_no int, line string")).fields()
+    found = sorted(tuple(r) for r in approx_distinct_profile(fields).collect())
+    assert found == [("E", "A", 0, 0, 0.0), ("T", "A", 2, 0, 1.0), ("T", "B", 2, 2, 0.0), ("T", "C", 2, 2, 0.0)]
+    assert sorted(tuple(r) for r in table_dimensions(fields).collect()) == [("E", 0, 1), ("T", 2, 3)]
+
+
 def test_duplicate_header_fails(spark):
     df = spark.createDataFrame([("d/t.txt", 1, "A|B|A"), ("d/t.txt", 2, "1|2|3")], "file_name string, line_no int, line string")
     with pytest.raises(DuplicateHeaderError):
