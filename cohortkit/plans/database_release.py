@@ -9,6 +9,7 @@ consented patient id (``genome_key='patientid'``).
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,14 +18,11 @@ from cohortkit.functions import require_month_text
 from cohortkit.operators.checks import (
     month_text_violations,
     null_key_counts,
-    repeated_values,
     tab_newline_violations,
     violations,
 )
 from cohortkit.operators.cohort import (
     cohort_links,
-    cohort_patientids,
-    cohort_trialnos,
     eligible_consent,
     filter_to_cohort,
     study_consent,
@@ -110,26 +108,21 @@ def release_tables(t: Tables, study: DatabaseStudy, policy: dict | None = None)
     return tables
 
 
-def key_duplicates(t: Tables, study: DatabaseStudy) -> DataFrame:
-    """Repeated cohort trial numbers, patient ids or clinical keys of one study.
+def key_duplicates(t: Tables, studies: Sequence[DatabaseStudy]) -> DataFrame:
+    """Repeated cohort trial numbers, patient ids or clinical keys of the studies.
 
-    ``study, key_name, key_value, n``.
+    ``study, key_name, key_value, n``. All keys of all studies are counted together.
     """
-    consent = t.consent_manifest
-    trialnos = cohort_trialnos(consent, study.labels)
-    patientids = cohort_patientids(consent, study.labels)
-    patnos = study_links(t.trialno_links, study.link_study).join(trialnos.distinct(), "trialno", "left_semi")
-    parts = [
-        repeated_values(trialnos, "trialno").select(F.lit("trialno").alias("key_name"), F.col("trialno").alias("key_value"), "n"),
-        repeated_values(patientids, "patientid").select(
-            F.lit("patientid").alias("key_name"), F.col("patientid").alias("key_value"), "n"
-        ),
-        repeated_values(patnos.select("patno"), "patno").select(
-            F.lit("patno").alias("key_name"), F.col("patno").cast("string").alias("key_value"), "n"
-        ),
-    ]
-    out = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return out.select(F.lit(study.name).alias("study"), "key_name", "key_value", F.col("n").cast("bigint"))
+    labels = F.create_map(*[F.lit(x) for study in studies for label in study.labels for x in (label, study.name)])
+    consent = eligible_consent(t.consent_manifest, [label for study in studies for label in study.labels])
+    consent = consent.select(F.element_at(labels, F.col("trial")).alias("study"), "trialno", "patientid")
+    entered = F.array(*[F.struct(F.lit(key).alias("key_name"), F.col(key).alias("key_value")) for key in ("trialno", "patientid")])
+    entered = consent.select("study", F.inline(entered)).where("key_value is not null")
+    names = F.create_map(*[F.lit(x) for study in studies for x in (study.link_study, study.name)])
+    links = t.trialno_links.where(F.col("study").isin([study.link_study for study in studies])).withColumn("study", F.element_at(names, F.col("study")))
+    linked = links.join(consent.select("study", "trialno"), ["study", "trialno"], "left_semi")
+    linked = linked.select("study", F.lit("patno").alias("key_name"), F.col("patno").cast("string").alias("key_value"))
+    return entered.unionByName(linked).groupBy("study", "key_name", "key_value").agg(F.count("*").alias("n")).where("n > 1")
 
 
 def null_patno(t: Tables, studies: list[str]) -> DataFrame:
@@ -151,7 +144,7 @@ def study_checks(t: Tables, study: DatabaseStudy):
     def checks(staged: dict[str, DataFrame]) -> DataFrame:
         found = [
             violations(
-                key_duplicates(t, study),
+                key_duplicates(t, [study]),
                 study.name,
                 "repeated_cohort_key",
                 column_name=F.col("key_name"),
@@ -274,11 +267,7 @@ def admire_trialno_release(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_key_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = Tables(spark, data_dir)
-    out = key_duplicates(t, ADMIRE)
-    for study in (ARCTIC, CLEAR):
-        out = out.unionByName(key_duplicates(t, study))
-    return out
+    return key_duplicates(Tables(spark, data_dir), [ADMIRE, ARCTIC, CLEAR])
 
 
 def null_patno_violations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,7 +54,9 @@ def manifest_headers(lines: DataFrame) -> DataFrame:
 def manifest_rows(lines: DataFrame) -> DataFrame:
     """Every data line: ``file_name, line_no, layout, sample_id, raw_well``."""
     data = lines.where(F.col("line_no") > HEADER_LINE).select("file_name", "line_no", csv_fields(F.col("line")).alias("f"))
-    headers = manifest_headers(lines)
+    # One row a file. With the rows at hand Spark knows how few they are, and leaves the lines in place.
+    found = manifest_headers(lines)
+    headers = lines.sparkSession.createDataFrame(found.collect(), found.schema)
     joined = data.join(headers, "file_name", "inner")
 
     def pick(pos: Column) -> Column:
