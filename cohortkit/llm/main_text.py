@@ -25,13 +25,13 @@ from cohortkit.llm.storage import read_corpus
 LABELLED_PAGES = 2_000
 TAG_COST = 0.1
 
-# Elements whose content is never text of the page.
+# Elements whose content is never text of the page. One that closes itself has no content.
 _SKIPPED = "script|style|noscript|template|svg|title|iframe|select|textarea|button"
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_SKIPPED})(?=[\s/>]).*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*+)>|<[!?/][^>]*>",
+    rf"<!--.*?(?:-->|\Z)|<(?:{_SKIPPED})(?:\s(?:[^<>\"']|\"[^\"]*\"|'[^']*')*?(?<=[\s\"']))?/>|<({_SKIPPED})(?=[\s/>]).*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*+)>|<[!?/][^>]*>",
     re.S | re.I,
 )
-_NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_NAMED = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 # Inline elements: they do not begin a new block.
 _INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -140,7 +140,9 @@ def page_items(page: str) -> list[tuple[int, str, Place]]:
         elif name not in _VOID and not token[4].endswith("/"):
             if here.name in _CLOSED_BY_BLOCK:
                 here = here.parent
-            named = " ".join(filter(None, (x for m in _NAMED.findall(token[4]) for x in m))).lower()
+            # Ids of headings and paragraphs are made from their text: "comments" may be what an article is about.
+            own_id = name in _CLOSED_BY_BLOCK
+            named = " ".join("".join(m[1:]) for m in _NAMED.findall(token[4]) if not (own_id and m[0].lower() == "id")).lower()
             here = Place(here, name, named)
             places.append(here)
             tags.append(here)
@@ -173,7 +175,9 @@ def place_weights(pages: DataFrame, most: int = LABELLED_PAGES) -> dict[str, flo
             ["name", "others", "articles"],
         )
 
-    labelled = pages.where(F.lower("html").contains("<article")).orderBy(F.xxhash64("page_id"), "page_id").limit(most)
+    # Only ids are sorted; at most ``most`` of them are then looked up.
+    chosen = pages.where(F.lower("html").contains("<article")).select("page_id").distinct().orderBy(F.xxhash64("page_id"), "page_id").limit(most)
+    labelled = pages.join(F.broadcast(chosen), "page_id", "left_semi")
     # As many rows as the labelled pages have different element names.
     rows = labelled.select("html").mapInArrow(count, "name string, others long, articles long").groupBy("name").agg(
         F.sum("others").alias("others"), F.sum("articles").alias("articles")
