@@ -10,6 +10,7 @@ small matrix, and matrices of neighbouring parts combine, so no task needs a who
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import cache
 
@@ -22,6 +23,9 @@ from cohortkit.llm.storage import read_corpus, stage
 #: Roles that may follow each role; "" is the start.
 NEXT_ROLES = {"": ("system", "user"), "system": ("user",), "user": ("assistant",), "assistant": ("user",)}
 STATES = tuple(NEXT_ROLES)
+END = "<|end|>\n"
+# What marks turns in the written text has no such meaning inside a turn.
+_MARKER = re.compile(rf"<(?=\|(?:end|{'|'.join(STATES[1:])})\|>)")
 JOIN_COST, EMPTY_COST, RELABEL_COST, UNKNOWN_COST = 2, 3, 5, 1
 PART_TURNS = 1_000
 NEVER = 1 << 40
@@ -65,8 +69,11 @@ def best_ends(roles: list[str], start: str) -> tuple[dict[str, int], list[dict[s
     return costs, ways
 
 
-def written(turns: list[dict], start: str, end: str) -> tuple[str, int]:
-    """The repaired turns between two states as text, and what the repair cost."""
+def written(turns: list[dict], start: str, end: str, last: bool) -> tuple[str, int]:
+    """The repaired turns between two states as text, and what the repair cost.
+
+    Every turn is closed: by the one after it, or by itself if these are the ``last`` ones.
+    """
     costs, ways = best_ends([t["role"] for t in turns], start)
     path, state = [], end
     for way in reversed(ways):
@@ -74,14 +81,15 @@ def written(turns: list[dict], start: str, end: str) -> tuple[str, int]:
         path.append(step)
     out, open_turn = [], bool(start)
     for turn, (_, role, empty) in zip(turns, reversed(path), strict=True):
+        text = _MARKER.sub("< ", turn["text"])
         if not role:
-            out.append(f"\n{turn['text']}")
+            out.append(f"\n{text}")
             continue
         for name in (*empty, role):
-            out.append("<|end|>\n" * open_turn + f"<|{name}|>\n")
+            out.append(END * open_turn + f"<|{name}|>\n")
             open_turn = True
-        out.append(turn["text"])
-    return "".join(out), costs[end]
+        out.append(text)
+    return "".join(out) + END * last, costs[end]
 
 
 def repair_conversations(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
@@ -91,7 +99,7 @@ def repair_conversations(turns: DataFrame, part_turns: int = PART_TURNS) -> Data
     without a number come first. Roles are trimmed and read in lower case; null and unknown ones
     take whatever role is cheapest. A null text is empty. Each row without a conv_id is a
     conversation of its own. Only conversations with turn numbers of ``part_turns`` or more have several
-    parts; their texts follow each other without a gap. Of repairs that cost the same, one is
+    parts; their texts follow each other without a gap. A marker such as ``<|end|>`` inside a turn gets a space after its ``<``. Of repairs that cost the same, one is
     chosen by a fixed order.
     """
     lone = F.concat(F.lit("row "), F.monotonically_increasing_id())
@@ -127,14 +135,14 @@ def repair_conversations(turns: DataFrame, part_turns: int = PART_TURNS) -> Data
             out = []
             for chat, chain in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 states = part_states([link["costs"] for link in chain])
-                out += [(chat, link["part"], *ends) for link, ends in zip(chain, zip(states, states[1:]), strict=True)]
-            columns = list(zip(*out, strict=True)) or [[]] * 4
-            kinds = [pa.string(), pa.int64(), pa.string(), pa.string()]
+                out += [(chat, link["part"], *ends, link is chain[-1]) for link, ends in zip(chain, zip(states, states[1:]), strict=True)]
+            columns = list(zip(*out, strict=True)) or [[]] * 5
+            kinds = [pa.string(), pa.int64(), pa.string(), pa.string(), pa.bool_()]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["chat", "part", "start", "end"]
+                [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["chat", "part", "start", "end", "last"]
             )
 
-    ends = chains.mapInArrow(connect, "chat string, part long, start string, end string")
+    ends = chains.mapInArrow(connect, "chat string, part long, start string, end string, last boolean")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -150,7 +158,7 @@ def repair_conversations(turns: DataFrame, part_turns: int = PART_TURNS) -> Data
                 ["conv_id", "part", "n_turns", "cost", "text"],
             )
 
-    placed = parts.join(ends, ["chat", "part"]).select("conv_id", "part", "turns", "start", "end")
+    placed = parts.join(ends, ["chat", "part"]).select("conv_id", "part", "turns", "start", "end", "last")
     kind = parts.schema["conv_id"].dataType.simpleString()
     return placed.mapInArrow(write, f"conv_id {kind}, part long, n_turns long, cost long, text string")
 
