@@ -10,6 +10,7 @@ from cohortkit.plans import consent_history as ch
 from cohortkit.plans import database_release as dbr
 from cohortkit.plans import flair
 from cohortkit.plans import identifier_audits as ia
+from cohortkit.plans import linked_research as lr
 from cohortkit.plans import outcomes as oc
 from cohortkit.plans import release_planning as rp
 from cohortkit.plans import sample_audits as sa
@@ -50,6 +51,7 @@ CASES = {
     "consent_manifest_upsert": (ch.consent_manifest_upsert, ch.CONSENT_MANIFEST_UPSERT_SQL),
     "consent_as_of": (ch.consent_as_of, ch.CONSENT_AS_OF_SQL),
     "cohort_changes_between": (ch.cohort_changes_between, ch.COHORT_CHANGES_BETWEEN_SQL),
+    "genomes_delivered_without_consent": (lr.genomes_delivered_without_consent, lr.GENOMES_DELIVERED_WITHOUT_CONSENT_SQL),
     "participant_outcomes": (oc.participant_outcomes, oc.PARTICIPANT_OUTCOMES_SQL),
     "survival_curves": (oc.survival_curves, oc.SURVIVAL_CURVES_SQL),
     "assessment_history": (oc.assessment_history, oc.ASSESSMENT_HISTORY_SQL),
