@@ -3,9 +3,11 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from cohortkit.plans.consent_audits import clear_interim_genomes
 from cohortkit.session import path_exists
-from cohortkit.sinks.publish import COMPLETE_MARKER, publish_tables
+from cohortkit.sinks.publish import COMPLETE_MARKER, ReleaseCheckError, publish_tables
 from cohortkit.sinks.text import write_audit_tsv
 from cohortkit.streaming.consent_edits import consent_edit_stream_state
 
@@ -37,3 +39,15 @@ def test_edit_log_may_be_a_folder(spark, small_dir, scratch_dir):
     one = consent_edit_stream_state(spark, small_dir).collect()
     many = consent_edit_stream_state(spark, scratch_dir).collect()
     assert sorted(map(str, one)) == sorted(map(str, many))
+
+
+def test_interim_genomes_with_a_tab_are_not_written(spark, small_dir, scratch_dir):
+    for name in os.listdir(small_dir):
+        if name != "sequencing_manifest.parquet":
+            os.symlink(f"{small_dir}/{name}", f"{scratch_dir}/{name}")
+    samples = spark.read.parquet(f"{small_dir}/sequencing_manifest.parquet")
+    # Made up for the test: a tab in every path.
+    samples.withColumn("path", F.concat("path", F.lit("\t"))).write.parquet(f"{scratch_dir}/sequencing_manifest.parquet")
+    with pytest.raises(ReleaseCheckError):
+        clear_interim_genomes(spark, scratch_dir, f"{scratch_dir}/out")
+    assert not path_exists(spark, f"{scratch_dir}/out")
