@@ -16,8 +16,8 @@ with a probability below one in a million. The join goes from rare to frequent:
 5. Lists of more than ``LONGEST_LIST`` documents mostly come from one common passage. For the
    documents in them the same join is made on their rarest shingles, which the passage has not.
 
-Counts of equal coordinates sort out most candidates; the links that remain are confirmed on the
-full sets.
+Counts of equal coordinates sort out most candidates. A sketch of about one bit a shingle then
+proves most others too different, so few full sets travel to confirm the links that remain.
 """
 
 from __future__ import annotations
@@ -64,6 +64,22 @@ def shingle_sets(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles[new], np.bincount(text[new], minlength=len(counts))
 
 
+def parity_sketches(shingles: np.ndarray, counts: np.ndarray) -> list[bytes]:
+    """A bit field for each set: each shingle flips one bit. Longer sets have longer fields."""
+    sizes = np.maximum(64, 1 << np.ceil(np.log2(np.maximum(counts, 1))).astype(np.int64))
+    ends = np.cumsum(sizes)
+    places = (shingles & np.repeat(sizes - 1, counts).astype(np.uint64)).astype(np.int64) + np.repeat(ends - sizes, counts)
+    data = np.packbits(np.bincount(places, minlength=int(sizes.sum())) & 1, bitorder="little").tobytes()
+    return [data[a:b] for a, b in zip(((ends - sizes) // 8).tolist(), (ends // 8).tolist(), strict=True)]
+
+
+def least_difference(a: bytes, b: bytes) -> int:
+    """At least so many shingles are in only one of two sets: each of them flips one bit."""
+    short = min(len(a), len(b))
+    parts = np.frombuffer(a + b, np.uint8).reshape(-1, short)
+    return int(np.bitwise_count(np.bitwise_xor.reduce(parts, axis=0)).sum())
+
+
 def _signatures(width: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -83,17 +99,22 @@ def _signatures(width: int):
                         batch.column(0).slice(row, end - row),
                         pa.array(counts.astype(np.int32)),
                         *(pa.array(d.view(np.int64)) for d in digests),
-                        pa.array([s.tobytes() for s in signature], pa.binary()),
+                        pa.array([s.view(np.uint8).reshape(-1, 4).T.tobytes() for s in signature], pa.binary()),
+                        pa.array(parity_sketches(shingles, counts), pa.binary()),
                     ],
-                    ["doc_id", "n_shingles", "digest_a", "digest_b", "signature"],
+                    ["doc_id", "n_shingles", "digest_a", "digest_b", "signature", "sketch"],
                 )
 
     return sign
 
 
 def _values(signatures: pa.Array) -> np.ndarray:
-    """A row for each signature, with one number for each coordinate and its value."""
-    values = np.frombuffer(b"".join(signatures.to_pylist()), np.uint32).reshape(-1, COORDINATES)
+    """A row for each signature, with one number for each coordinate and its value.
+
+    Signatures hold the lowest bytes of all coordinates first, then the next ones.
+    """
+    planes = np.frombuffer(b"".join(signatures.to_pylist()), np.uint8).reshape(-1, 4, COORDINATES)
+    values = np.ascontiguousarray(planes.transpose(0, 2, 1)).view(np.uint32)[:, :, 0]
     return values.astype(np.int64) | np.arange(COORDINATES) << 32
 
 
@@ -130,17 +151,27 @@ def _postings(frequent: np.ndarray, counts: np.ndarray):
     return post
 
 
-def _matching(pairs: DataFrame, signed: DataFrame) -> DataFrame:
-    """Those of ``pairs(a, b)`` whose signatures match in enough coordinates."""
+def _matching(pairs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs(a, b)`` whose signatures match in enough coordinates and whose sketches
+    do not prove them too different. One byte stands for a coordinate."""
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            same = (_values(batch.column(2)) == _values(batch.column(3))).sum(axis=1) >= MATCHES
-            yield batch.select(["a", "b"]).filter(pa.array(same))
-
-    sides = [signed.select(F.col("doc_id").alias(s), F.col("signature").alias(f"signature_{s}")) for s in "ab"]
-    joined = pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "signature_a", "signature_b")
-    return joined.mapInArrow(match, "a long, b long")
+            low = [np.frombuffer(b"".join(batch.column(f"low_{s}").to_pylist()), np.uint8).reshape(-1, COORDINATES) for s in "ab"]
+            some = batch.filter(pa.array((low[0] == low[1]).sum(axis=1) >= MATCHES))
+            sketches = zip(some.column("sketch_a").to_pylist(), some.column("sketch_b").to_pylist(), strict=True)
+            apart = np.array([least_difference(a, b) for a, b in sketches], np.int64)
+            near = (100 + percent) * apart <= (100 - percent) * some.column("n_both").to_numpy()
+            yield some.select(["a", "b"]).filter(pa.array(near))
+
+    low = F.substring("signature", 1, COORDINATES)
+    sides = [
+        signed.select(F.col("doc_id").alias(s), low.alias(f"low_{s}"), F.col("sketch").alias(f"sketch_{s}"), F.col("n_shingles").alias(f"n_{s}"))
+        for s in "ab"
+    ]
+    joined = pairs.join(sides[0], "a").join(sides[1], "b")
+    n_both = (F.col("n_a").cast("long") + F.col("n_b")).alias("n_both")
+    return joined.select("a", "b", "low_a", "low_b", "sketch_a", "sketch_b", n_both).mapInArrow(match, "a long, b long")
 
 
 def _full_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
@@ -197,12 +228,12 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     every = stage(
-        docs.mapInArrow(_signatures(width), "doc_id long, n_shingles int, digest_a long, digest_b long, signature binary"),
+        docs.mapInArrow(_signatures(width), "doc_id long, n_shingles int, digest_a long, digest_b long, signature binary, sketch binary"),
         "signatures",
     )
     same_set = ["n_shingles", "digest_a", "digest_b"]
     some = every.where("n_shingles > 0 and doc_id is not null")
-    classes = stage(some.groupBy(*same_set).agg(F.min_by(F.struct("doc_id", "signature"), "doc_id").alias("first")), "classes")
+    classes = stage(some.groupBy(*same_set).agg(F.min_by(F.struct("doc_id", "signature", "sketch"), "doc_id").alias("first")), "classes")
     signed = classes.select("first.*", "n_shingles")
 
     n_values = COORDINATES * signed.count()
@@ -226,7 +257,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
 
     to_leader = lists.where((F.col("doc_id") != F.col("leader")) & alike("n_shingles", "leader_size"))
     pairs = to_leader.select(F.col("doc_id").alias("a"), F.col("leader").alias("b")).distinct()
-    links = _confirmed(docs, _matching(pairs, signed), width, percent)
+    links = _confirmed(docs, _matching(pairs, signed, percent), width, percent)
 
     groups = connected_components(spark, links).select(F.col("node").alias("doc_id"), F.col("cluster").alias("group"))
     grouped = lists.join(groups, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
@@ -251,7 +282,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
         return joined.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct()
 
     rest = between_groups(short.withColumn("left", F.col("n_shingles"))).unionByName(between_groups(rare)).distinct()
-    more = _confirmed(docs, _matching(rest, signed), width, percent)
+    more = _confirmed(docs, _matching(rest, signed, percent), width, percent)
 
     found = connected_components(spark, links.unionByName(more)).withColumnRenamed("node", "first_doc")
     members = classes.select(*same_set, F.col("first.doc_id").alias("first_doc")).join(found, "first_doc", "left")

@@ -15,7 +15,7 @@ from cohortkit.llm.collision_search import nearest_neighbours
 from cohortkit.llm.divergence import judge_quality
 from cohortkit.llm.huffman_ids import code_lengths, read_corpus_ids, write_corpus
 from cohortkit.llm.main_text import extract_main_text
-from cohortkit.llm.near_duplicates import near_duplicate_groups
+from cohortkit.llm.near_duplicates import least_difference, near_duplicate_groups, parity_sketches
 from cohortkit.llm.packing import pack_documents
 from cohortkit.llm.passage_dedup import remove_repeated_passages
 from cohortkit.llm.repeat_bytes import maximal_repeats, remove_repeated_bytes
@@ -117,6 +117,17 @@ def test_near_duplicates_equal_all_pairs(docs):
     assert found == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_sketches_never_count_too_many_differences():
+    rng = np.random.default_rng(3)
+    sets = [np.unique(rng.integers(0, 1 << 63, n, dtype=np.uint64)) for n in (0, 1, 40, 700, 5000)]
+    sets += [np.union1d(s[: len(s) * 9 // 10], sets[2]) for s in sets]
+    sketches = parity_sketches(np.concatenate(sets), np.array([len(s) for s in sets]))
+    for a, sketch_a in zip(sets, sketches, strict=True):
+        for b, sketch_b in zip(sets, sketches, strict=True):
+            assert least_difference(sketch_a, sketch_b) <= len(np.setxor1d(a, b))
+    assert least_difference(sketches[3], sketches[4]) > 200
+
+
 def test_neighbours_with_ties_and_unusable_vectors(spark):
     rows = [(i, [float(i % 5), 1.0]) for i in range(40)] + [(90, None), (91, [0.0, 0.0]), (92, [float("nan"), 1.0]), (93, [None, 1.0])]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
