@@ -1,23 +1,23 @@
 """Spreadsheet workbooks (Office Open XML ``.xlsx``) decoded on executors.
 
-Spark has no spreadsheet source, so workbooks are read as binary files and decoded inside
-``mapInArrow`` with the standard library (``zipfile`` and ``xml.etree``): each task decodes
-the workbooks of its partition and emits one row per sheet row. Only the first sheet is
-read. Cells may be shared strings, inline strings, booleans or numbers (kept as their text);
-missing cells are NULL. The decoder uses only the standard library and pyarrow, and this
-module is pickled by value into the tasks, so executors need no copy of the package.
-
-``read_workbooks`` then treats row 1 of every workbook as its header, stacks workbooks by
-column name, maps empty text and 'NA' to NULL and adds the workbook path as ``origin``.
-Only the headers (one row per workbook) reach the driver.
+Spark has no spreadsheet source, so each task decodes the workbooks of its partition with the
+standard library and emits one row per sheet row, its cells named by the workbook's own header.
+Only the first sheet that a workbook lists is read. Cells may be shared or inline texts, booleans,
+dates (written as ISO texts) or numbers (kept as their text). Empty cells and 'NA' are NULL, and
+rows without any value are left out. A file that cannot be read gives one row that says why.
+
+This module is pickled by value into the tasks, so executors need no copy of the package. Only
+the column names reach the driver.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import re
 import sys
 import zipfile
+import zlib
 from collections.abc import Iterator
 from xml.etree import ElementTree as ET
 
@@ -33,7 +33,11 @@ REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 PKG_REL_NS = "http://schemas.openxmlformats.org/package/2006/relationships"
 _M = "{%s}" % MAIN_NS
 
-ROW_SCHEMA = "origin string, row_no int, cells array<string>"
+ROW_SCHEMA = "origin string, row_no int, cells map<string,string>, error string"
+UNREADABLE = (zipfile.BadZipFile, zlib.error, ET.ParseError, EOFError, KeyError, IndexError, ValueError, StopIteration)
+
+#: Numbers of the built-in cell formats that show dates or times.
+DATE_FORMATS = {*range(14, 23), *range(45, 48)}
 
 
 def _column_index(ref: str) -> int:
@@ -60,12 +64,34 @@ def first_sheet_path(zf: zipfile.ZipFile) -> str:
     raise ValueError("workbook has no first sheet")
 
 
+def date_styles(zf: zipfile.ZipFile) -> set[int]:
+    """The cell styles that show a number as a date or time."""
+    if "xl/styles.xml" not in zf.namelist():
+        return set()
+    styles = ET.fromstring(zf.read("xl/styles.xml"))
+    dates = set(DATE_FORMATS)
+    for custom in styles.iter(_M + "numFmt"):
+        # Letters in quotes, in brackets or after a backslash are shown as they are.
+        if re.search("[ymdhs]", re.sub(r'"[^"]*"|\[[^\]]*\]|\\.', "", custom.get("formatCode").lower())):
+            dates.add(int(custom.get("numFmtId")))
+    formats = styles.find(_M + "cellXfs")
+    return {i for i, xf in enumerate([] if formats is None else formats) if int(xf.get("numFmtId", 0)) in dates}
+
+
+def date_text(number: str) -> str:
+    """The date, and the time if there is one, of a number of days."""
+    seconds = round(float(number) * 86_400)
+    time = dt.datetime(1899, 12, 30) + dt.timedelta(seconds=seconds)
+    return time.isoformat(" ") if seconds % 86_400 else time.date().isoformat()
+
+
 def decode_workbook(content: bytes) -> Iterator[tuple[int, list]]:
     """``(row_no, cells)`` for every row of the first sheet, cells as text or None."""
     zf = zipfile.ZipFile(io.BytesIO(content))
     shared = []
     if "xl/sharedStrings.xml" in zf.namelist():
         shared = [_text(si) for si in ET.fromstring(zf.read("xl/sharedStrings.xml")).iter(_M + "si")]
+    dates = date_styles(zf)
     sheet = ET.fromstring(zf.read(first_sheet_path(zf)))
     for row in sheet.iter(_M + "row"):
         cells: dict[int, str | None] = {}
@@ -80,6 +106,8 @@ def decode_workbook(content: bytes) -> Iterator[tuple[int, list]]:
                 value = shared[int(v.text)]
             elif kind == "b":
                 value = "TRUE" if v.text.strip() == "1" else "FALSE"
+            elif kind == "n" and int(c.get("s", 0)) in dates:
+                value = date_text(v.text)
             else:
                 value = v.text
             cells[_column_index(c.get("r"))] = value
@@ -87,60 +115,64 @@ def decode_workbook(content: bytes) -> Iterator[tuple[int, list]]:
         yield int(row.get("r")), [cells.get(i) for i in range(width)]
 
 
+def named_rows(content: bytes) -> list[tuple[int, list[tuple[str, str]]]]:
+    """``(row_no, [(column, value), ...])`` for every row below the header that holds a value."""
+    rows = decode_workbook(content)
+    _, header = next(rows, (0, []))
+    named = ((row_no, [(n, v) for n, v in zip(header, cells) if n and v not in (None, "", "NA")]) for row_no, cells in rows)
+    # An empty row keeps the header's names known even where no column has a value.
+    return [(0, [(n, None) for n in header if n]), *((row_no, cells) for row_no, cells in named if cells)]
+
+
 def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        origins, rows, cells = [], [], []
-        paths = batch.column("path").to_pylist()
-        contents = batch.column("content").to_pylist()
-        for path, content in zip(paths, contents):
-            for row_no, values in decode_workbook(content):
-                origins.append(path)
-                rows.append(row_no)
-                cells.append(values)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(origins, pa.string()), pa.array(rows, pa.int32()), pa.array(cells, pa.list_(pa.string()))],
-            names=["origin", "row_no", "cells"],
-        )
-
-
-def workbook_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per sheet row of every ``.xlsx`` workbook under ``folder`` (searched recursively)."""
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.xlsx")
-        .option("recursiveFileLookup", "true")
-        .load(folder)
-        .select("path", "content")
-    )
-    return files.mapInArrow(_decode_batches, ROW_SCHEMA)
+        for path, content in zip(batch.column("path"), batch.column("content")):
+            try:
+                rows, error = named_rows(content.as_py() or b""), None
+            except UNREADABLE as problem:
+                rows, error = [(None, [])], f"{type(problem).__name__}: {problem}"
+            numbers, cells = zip(*rows)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array([path.as_py()] * len(rows), pa.string()),
+                    pa.array(numbers, pa.int32()),
+                    pa.array(cells, pa.map_(pa.string(), pa.string())),
+                    pa.array([error] * len(rows), pa.string()),
+                ],
+                names=["origin", "row_no", "cells", "error"],
+            )
+
+
+def decode_files(files: DataFrame) -> DataFrame:
+    """The first sheet of every workbook in ``files(path, content)``, stacked by column name.
+
+    ``origin`` is the workbook's path. ``error`` is NULL but for a file that cannot be read, which
+    has one row with the reason and no values.
+    """
+    # Decoded once: the checkpoint serves both the search for names and the data, and a lost
+    # executor re-reads it instead of decoding again.
+    rows = files.select("path", "content").mapInArrow(_decode_batches, ROW_SCHEMA).checkpoint()
+    headers = rows.where("row_no = 0").select("origin", F.posexplode(F.map_keys("cells")).alias("place", "name"))
+    names = headers.groupBy("name").agg(F.min(F.struct("origin", "place")).alias("first")).orderBy("first").collect()
+    values = [F.element_at("cells", F.lit(r.name)).alias(r.name) for r in names]
+    return rows.where("row_no > 0 or error is not null").select("origin", *values, "error")
 
 
 def read_workbooks(spark: SparkSession, folder: str, origin_prefix: str | None = None) -> DataFrame:
-    """The first sheet of every workbook as one table: header from row 1, stacked by column
-    name, empty and 'NA' as NULL, the workbook path (relative to ``origin_prefix`` when
-    given) as ``origin``."""
-    # Decoded once: the checkpoint (in the shared checkpoint folder) serves both the header
-    # pass and the data pass, and a lost executor re-reads it instead of re-decoding.
-    rows = workbook_rows(spark, folder).checkpoint()
-    headers = rows.groupBy("origin").agg(
-        F.min_by("cells", "row_no").alias("header"), F.min("row_no").alias("header_row")
-    )
-    header_rows = headers.collect()
-    columns: list[str] = []
-    for r in sorted(header_rows, key=lambda r: r.origin):
-        for name in r.header:
-            if name is not None and name not in columns:
-                columns.append(name)
-    data = rows.join(F.broadcast(headers), "origin").where(F.col("row_no") > F.col("header_row"))
-    origin = F.col("origin")
+    """Every ``.xlsx`` workbook under ``folder`` (searched recursively) as one table, with the path
+    (relative to ``origin_prefix`` when given) as ``origin``. Reading fails at an unreadable file."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").option("recursiveFileLookup", "true").load(folder)
     if origin_prefix:
-        origin = F.regexp_replace(origin, "^" + re.escape(origin_prefix.rstrip("/")) + "/", "")
-    out = [origin.alias("origin")]
-    for name in columns:
-        pos = F.array_position("header", F.lit(name)).cast("int")
-        raw = F.when((pos > 0) & (F.size("cells") >= pos), F.element_at("cells", F.greatest(pos, F.lit(1))))
-        out.append(F.when(raw.isin("", "NA"), F.lit(None).cast("string")).otherwise(raw).alias(name))
-    return data.select(*out)
+        files = files.withColumn("path", F.regexp_replace("path", "^" + re.escape(origin_prefix.rstrip("/")) + "/", ""))
+    rows = decode_files(files)
+    problem = F.raise_error(F.concat_ws(" ", F.lit("Unreadable workbook"), "origin", "error")).cast("boolean")
+    return rows.where(F.when(F.col("error").isNull(), True).otherwise(problem)).drop("error")
+
+
+def received_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All rows of the workbooks received from biobanks and consent offices, and the files that
+    have to be sent again."""
+    return decode_files(spark.read.parquet(f"{data_dir.rstrip('/')}/workbooks.parquet"))
 
 
 def land_workbooks(spark: SparkSession, folder: str, target: str, fmt: str = "parquet", origin_prefix: str | None = None) -> None:
