@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.llm.storage import read_corpus, stage
@@ -124,16 +124,30 @@ def _count_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([pa.array(values), pa.array(counts)], ["value", "n"])
 
 
+def _frequent(counted: DataFrame, n_values: int) -> tuple[np.ndarray, np.ndarray]:
+    """Values of ``counted(value, n)`` with the highest counts, ascending, and their counts; of
+    ``n_values`` in all no more than ``FREQUENT_VALUES`` can be among them."""
+    least = n_values // FREQUENT_VALUES
+    totals = counted.groupBy("value").agg(F.sum("n").alias("n"))
+    found = totals.where(F.col("n") > max(4, least)).orderBy("value").toArrow()
+    return found.column("value").to_numpy(), found.column("n").to_numpy()
+
+
+def _ranks(values: np.ndarray, frequent: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The counts of ``values``; 0 for those that are not frequent."""
+    if not len(frequent):
+        return np.zeros(values.shape, np.int64)
+    at = np.minimum(np.searchsorted(frequent, values), len(frequent) - 1)
+    return np.where(frequent[at] == values, counts[at], 0)
+
+
 def _postings(frequent: np.ndarray, counts: np.ndarray):
     """Posts each document under its rarest values; ``weight`` counts its frequent ones."""
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = _values(batch.column(2))
-            rank = np.zeros(values.shape, np.int64)
-            if len(frequent):
-                at = np.minimum(np.searchsorted(frequent, values), len(frequent) - 1)
-                rank = np.where(frequent[at] == values, counts[at], 0)
+            rank = _ranks(values, frequent, counts)
             order = (mixed(values.astype(np.uint64)) >> np.uint64(32)).astype(np.int64) | np.minimum(rank, (1 << 31) - 1) << 32
             kept = COORDINATES - MATCHES + 1
             rarest = np.argpartition(order, kept - 1, axis=1)[:, :kept]
@@ -207,15 +221,26 @@ def _rare_shingle_postings(docs: DataFrame, members: DataFrame, width: int, perc
     ``size - percent * size / 100 + 1`` shingles, from rare to frequent.
     """
     sets = _full_sets(docs, members.select("doc_id"), width)
-    single = sets.select("doc_id", F.size("shingles").alias("size"), F.explode("shingles").alias("value"))
-    counts = single.groupBy("value").agg(F.count("*").alias("n"))
-    # A window holds the shingles of one document.
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("n", "value"))
-    first = single.join(counts, "value").withColumn("place", place)
-    least = F.ceil(F.col("size") * percent / 100)
-    return first.where(F.col("place") <= F.col("size") - least + 1).join(members, "doc_id").select(
-        "value", (F.col("size") - F.col("place") + 1).alias("left"), *members.columns
-    )
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values, counts = np.unique(batch.column(0).flatten().to_numpy(), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(values), pa.array(counts)], ["value", "n"])
+
+    n_values = sets.agg(F.sum(F.size("shingles"))).first()[0] or 0
+    frequent, counts = _frequent(sets.select("shingles").mapInArrow(count, "value long, n long"), n_values)
+
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, shingles in zip(batch.column(0), batch.column(1), strict=True):
+                values = shingles.values.to_numpy()
+                size = len(values)
+                kept = size - -(-size * percent // 100) + 1
+                rarest = values[np.lexsort((values, _ranks(values, frequent, counts)))[:kept]]
+                columns = [pa.array(rarest), pa.array(size - np.arange(len(rarest))), pa.repeat(doc_id, len(rarest))]
+                yield pa.RecordBatch.from_arrays(columns, ["value", "left", "doc_id"])
+
+    return sets.mapInArrow(post, "value long, left long, doc_id long").join(members, "doc_id")
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -236,11 +261,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     classes = stage(some.groupBy(*same_set).agg(F.min_by(F.struct("doc_id", "signature", "sketch"), "doc_id").alias("first")), "classes")
     signed = classes.select("first.*", "n_shingles")
 
-    n_values = COORDINATES * signed.count()
-    least = max(4, n_values // FREQUENT_VALUES)
     counted = signed.select("signature").mapInArrow(_count_values, "value long, n long")
-    frequent = counted.groupBy("value").agg(F.sum("n").alias("n")).where(F.col("n") > least).orderBy("value").toArrow()
-    post = _postings(frequent.column("value").to_numpy(), frequent.column("n").to_numpy())
+    post = _postings(*_frequent(counted, COORDINATES * signed.count()))
     posted = signed.select("doc_id", "n_shingles", "signature").mapInArrow(
         post, "value long, doc_id long, n_shingles int, weight long"
     )
