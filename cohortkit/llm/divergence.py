@@ -3,8 +3,8 @@
 A document's writing is described by two histograms: the kinds of its characters, and how many
 of its words are among the most common words of each language. Both are compared with those of
 its language by the Jensen-Shannon distance (0: equal, 1: nothing in common). The references are
-the mean shares of a sample of documents labelled good, so neither junk nor a few huge texts
-become the norm.
+the mean shares of all documents labelled good, each counted equally, so neither junk nor a few
+huge texts become the norm.
 
 Everything here is a DataFrame expression; no text leaves the JVM.
 """
@@ -29,9 +29,6 @@ COMMON_WORDS = {
     "es": ["de", "la", "que", "el", "en", "y", "a", "los", "se", "del", "las", "un", "por", "con", "no", "una", "su", "para", "es", "al"],
 }
 
-#: Documents of each language that its reference is made from, at most.
-REFERENCE_ROWS = 10_000
-
 #: Kinds of characters, each a pattern; what fits none is counted as "letter".
 CHARACTER_KINDS = {"upper": "\\p{Lu}", "symbol": SYMBOLS, "mark": "[!\"'-)+-;=?@\\[-`{}~]"}
 
@@ -114,24 +111,20 @@ def distance(p: Column, q: Column, bins: int) -> Column:
 
 
 def normal_shares(counts: DataFrame, good: DataFrame | None) -> DataFrame:
-    """``language, all_characters, all_vocabulary``: the mean shares of each language's sample.
+    """``language, all_characters, all_vocabulary``: the mean shares of each language's documents.
 
-    The sample holds about ``REFERENCE_ROWS`` documents of the language, picked by the hash of their
-    ids from those in ``good(doc_id)`` that have not failed. A language without such documents is
-    sampled from all of its own that have not failed, but its character kinds are those of the
-    good documents of all languages, if there are any.
+    They are those of every document in ``good(doc_id)`` that has not failed. A language without
+    such documents has the means of all of its own that have not failed, but its character kinds
+    are those of the good documents of all languages, if there are any.
     """
     passed = counts.where(~F.col("base_failed")).withColumn("language", F.coalesce("lang", F.lit("")))
     marked = passed.withColumn("good", F.lit(False))
     if good is not None:
         known = good.select(F.col("doc_id").cast("long").alias("good_id")).distinct()
         marked = passed.join(known, F.col("doc_id") == F.col("good_id"), "left").withColumn("good", F.col("good_id").isNotNull())
-    marked = stage(marked.select("doc_id", "language", "good", *(shares(F.col(n)).alias(n) for n in HISTOGRAMS)), "shares")
-    sizes = stage(marked.groupBy("language", "good").agg(F.count("*").alias("n")), "language-sizes")
-    part = F.pmod(F.xxhash64(F.lit("reference"), "doc_id"), F.lit(1 << 30)) / float(1 << 30)
-    sample = marked.join(sizes, ["language", "good"]).where(part * F.col("n") < REFERENCE_ROWS)
+    marked = marked.select("language", "good", *(shares(F.col(n)).alias(n) for n in HISTOGRAMS))
     sums = [F.sum(F.col(name)[i]).alias(f"{name}{i}") for name, bins in HISTOGRAMS.items() for i in range(bins)]
-    sums = stage(sample.groupBy("language", "good").agg(*sums), "reference-sums")
+    sums = stage(marked.groupBy("language", "good").agg(*sums), "reference-sums")
 
     def mean(name: str) -> Column:
         return shares(F.array(*(F.col(f"{name}{i}") for i in range(HISTOGRAMS[name]))))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cohortkit.llm import window_runs
 from cohortkit.llm.chat_repair import EMPTY_COST, JOIN_COST, NEXT_ROLES, RELABEL_COST, UNKNOWN_COST, best_ends, repair_conversations
 from cohortkit.llm.collision_search import nearest_neighbours
-from cohortkit.llm.divergence import judge_quality
+from cohortkit.llm.divergence import judge_quality, normal_shares
 from cohortkit.llm.huffman_ids import code_lengths, read_corpus_ids, write_corpus
 from cohortkit.llm.main_text import extract_main_text
 from cohortkit.llm.near_duplicates import least_difference, near_duplicate_groups, parity_sketches
@@ -274,3 +274,16 @@ def test_quality_of_short_texts_and_among_much_junk(spark):
     docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
     good = spark.createDataFrame([(i,) for i in range(0, 40, 3)], "doc_id long")
     assert {r.doc_id for r in judge_quality(docs, good).where("kept").collect()} == set(clean)
+
+
+def test_every_good_document_counts_for_what_is_normal(spark):
+    # Of 30,000 documents of one language, every third has capitals only.
+    kinds = F.when(F.col("doc_id") % 3 == 0, F.array(*map(F.lit, [0.0, 8.0, 0.0, 0.0]))).otherwise(F.array(*map(F.lit, [8.0, 0.0, 0.0, 0.0])))
+    counts = spark.range(30_000).select(
+        F.col("id").alias("doc_id"), F.lit("en").alias("lang"), F.lit(False).alias("base_failed"), F.array(*map(F.lit, [3.0, 1.0, 0.0, 0.0, 0.0])).alias("vocabulary")
+    ).withColumn("characters", kinds)
+    for good in (None, counts.where("doc_id < 15000 or doc_id % 3 > 0")):
+        (found,) = normal_shares(counts, good).collect()
+        capitals = 1 / 3 if good is None else 5_000 / 25_000
+        assert found.all_characters == pytest.approx([1 - capitals, capitals, 0, 0], abs=1e-12)
+        assert found.all_vocabulary == pytest.approx([0.75, 0.25, 0, 0, 0])
