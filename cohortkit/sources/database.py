@@ -6,7 +6,8 @@ the whole table. Bounds come from one ``MIN``/``MAX`` query when not given. Filt
 returned DataFrame are pushed into the database's WHERE clause by Spark.
 
 ``extract_study`` copies a study's source tables into a typed Parquet snapshot, clustered
-by the clinical key so later cohort semi joins read sorted, prunable row groups. The source
+by the clinical key so later cohort semi joins read sorted, prunable row groups. Each file has
+a bounded number of rows, and a participant with more of them spans several files. The source
 is any function from table name to DataFrame: a JDBC reader on the database, or the landed
 Parquet tables.
 """
@@ -23,6 +24,9 @@ from cohortkit.sources.tables import SCHEMAS, read_table
 
 STUDY_TABLES = ("trialno_links", "rand_forms", "treat_cycles")
 
+#: Rows of an extract that one task sorts and writes, about.
+FILE_ROWS = 500_000
+
 
 def read_jdbc_table(
     spark: SparkSession,
@@ -53,6 +57,13 @@ def read_jdbc_table(
     )
 
 
+def clustered(rows: DataFrame, key: str, file_rows: int) -> DataFrame:
+    """``rows`` in ranges of ``key`` of about ``file_rows`` rows each, sorted by it. Rows of one key
+    are told apart by their other values, so a key that has many is dealt to several ranges."""
+    n_ranges = -(-rows.count() // file_rows)
+    return rows.repartitionByRange(max(n_ranges, 1), F.col(key), F.xxhash64(*rows.columns)).sortWithinPartitions(key)
+
+
 def extract_study(
     spark: SparkSession,
     source: Callable[[str], DataFrame],
@@ -60,6 +71,7 @@ def extract_study(
     out_dir: str,
     tables: Sequence[str] = STUDY_TABLES,
     key: str = "patno",
+    file_rows: int = FILE_ROWS,
 ) -> DataFrame:
     """Write each table's rows of ``study`` with its declared schema, range-partitioned and
     sorted by ``key``; return ``table_name, n_rows, n_cols, schema`` read from the extract."""
@@ -68,7 +80,7 @@ def extract_study(
         schema = SCHEMAS[name]
         df = source(name).where(F.col("study") == study)
         typed = df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-        typed.repartitionByRange(key).sortWithinPartitions(key).write.mode("errorifexists").parquet(f"{out_dir}/{name}")
+        clustered(typed, key, file_rows).write.mode("errorifexists").parquet(f"{out_dir}/{name}")
         written = spark.read.parquet(f"{out_dir}/{name}")
         parts.append(
             written.agg(F.count(F.lit(1)).alias("n_rows")).select(

@@ -5,6 +5,8 @@ from __future__ import annotations
 
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from brute import read_rows
 from cohortkit.plans import reconciliation as rc
 from cohortkit.sources import database as db
@@ -67,3 +69,16 @@ def test_study_extract_keeps_study_rows(spark, small_dir, scratch_dir):
     for name in db.STUDY_TABLES:
         rows = read_rows(small_dir, name)
         assert got[name] == (sum(1 for r in rows if r["study"] == "Admire"), len(rows[0]))
+
+
+def test_extract_spreads_a_participant_with_most_rows(spark, scratch_dir):
+    rows = [("Admire", f"001-{i:04}", 1 if i % 5 else i) for i in range(3000)] + [("Arctic", "002-0001", 1)]
+    source = spark.createDataFrame(rows, "study string, trialno string, patno long")
+    (found,) = db.extract_study(spark, lambda name: source, "Admire", f"{scratch_dir}/x", ["trialno_links"], file_rows=300).collect()
+    assert (found.table_name, found.n_rows, found.n_cols) == ("trialno_links", 3000, 3)
+    written = spark.read.parquet(f"{scratch_dir}/x/trialno_links")
+    assert sorted(map(tuple, written.collect())) == sorted(rows[:3000])
+    per_file = written.groupBy(F.input_file_name()).agg(F.count("*").alias("n"), F.min("patno").alias("least"), F.max("patno").alias("most")).collect()
+    assert max(r.n for r in per_file) < 900
+    ranges = sorted((r.least, r.most) for r in per_file)
+    assert all(before[1] <= after[0] for before, after in zip(ranges, ranges[1:]))
