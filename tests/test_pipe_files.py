@@ -184,3 +184,11 @@ def test_landing_summary_and_catalog_match_python(spark, small_dir, scratch_dir)
     assert cat == {(n, c): i + 1 for n, (cols, _) in tables.items() for i, c in enumerate(cols)}
     proj = {r.table_name: (r.column_list, r.n_columns) for r in fr.base_projections(spark, small_dir).collect()}
     assert proj == {n: (", ".join(cols), len(cols)) for n, (cols, _) in tables.items()}
+
+
+def test_lines_of_one_file_stay_spread_over_tasks(spark):
+    rows = [("a/T.txt", 1, "A|B")] + [("a/T.txt", i, f"{i}|x") for i in range(2, 4001)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no int, line string").repartition(8, "line_no")
+    table = land_lines(lines).table("T").withColumn("task", F.spark_partition_id())
+    per_task = [r["count"] for r in table.groupBy("task").count().collect()]
+    assert sum(per_task) == 3999 and max(per_task) < 1500
