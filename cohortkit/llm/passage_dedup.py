@@ -4,7 +4,7 @@ A passage repeats where a window of ``window`` words also starts in a document w
 doc_id. Neighbouring windows that share a minimiser travel as one packed string to the bucket of
 that minimiser, where sorting the windows brings equal ones together and the smallest doc_id
 first. Strings that occur more than once travel once: every later document has all of their
-windows. Windows of a very frequent minimiser are sorted over the whole cluster instead.
+windows. Strings of a very frequent minimiser are first split by longer ones, which fewer share.
 """
 
 from __future__ import annotations
@@ -41,14 +41,11 @@ def _later_windows(window: int):
 
 def repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     """``doc_id, begin, end``: the words to remove from each document, as spans that may overlap."""
-    runs = wr.repeated_runs(docs, window, min(GRAM_WORDS, window), words=True)
+    gram = min(GRAM_WORDS, window)
+    runs = wr.repeated_runs(docs, window, gram, words=True)
     contents = stage(wr.different_runs(runs), "passage-contents")
     packed = stage(wr.cut_runs(docs, contents.where("n_contents > 1"), words=True), "packed-passages")
-    near = wr.compare_in_buckets(packed, _later_windows(window))
-    single = wr.single_windows(packed, window, words=True)
-    first = single.groupBy("digest").agg(F.min("first_doc").alias("earliest"))
-    far = single.join(first, "digest").where("earliest < first_doc")
-    found = near.unionByName(far.select("key", "content", F.col("at").cast("int"), F.lit(window).alias("length")))
+    found = wr.compare_runs(packed, window, gram, True, _later_windows(window), "first_doc > earliest")
     placed = runs.join(contents.select("key", "content", "first_doc"), ["key", "content"])
     whole = placed.where("doc_id > first_doc").select("doc_id", F.col("start").alias("begin"), (F.col("start") + F.col("size")).alias("end"))
     begin = F.col("start") + F.col("at")

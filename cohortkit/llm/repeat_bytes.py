@@ -64,19 +64,17 @@ def repeated_bytes(docs: DataFrame, window: int = 200) -> DataFrame:
             for i, at in places:
                 yield i, at, length
 
-    runs = wr.repeated_runs(docs, window, min(GRAM_BYTES, window), words=False)
+    gram = min(GRAM_BYTES, window)
+    runs = wr.repeated_runs(docs, window, gram, words=False)
     contents = stage(wr.different_runs(runs), "byte-contents")
     once = contents.where("times = 1")
     packed = stage(wr.cut_runs(docs, contents.where("n_contents > 1"), words=False), "packed-bytes")
-    near = wr.compare_in_buckets(packed, compare)
-    single = wr.single_windows(packed, window, words=False)
-    again = single.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1")
-    far = single.join(again, "digest").select("key", "content", F.col("at").cast("int"), F.lit(window).alias("length"))
+    found = wr.compare_runs(packed, window, gram, False, compare, "total > 1")
     placed = runs.join(contents.select("key", "content", "times"), ["key", "content"])
     whole = placed.where("times > 1").select("doc_id", F.col("start").alias("begin"), (F.col("start") + F.col("size")).alias("end"))
     begin = F.col("start") + F.col("at")
     # A run that occurs once is the one place that its text was read from.
-    parts = once.join(near.unionByName(far), ["key", "content"])
+    parts = once.join(found, ["key", "content"])
     return whole.unionByName(parts.select("doc_id", begin.alias("begin"), (begin + F.col("length")).alias("end")))
 
 

@@ -79,11 +79,11 @@ class Texts:
 
 
 def text_slices(column: pa.Array) -> Iterator[tuple[int, int, Texts]]:
-    """Consecutive rows of a text column, about ``SLICE_BYTES`` at a time; null is empty.
+    """Consecutive rows of a text or binary column, about ``SLICE_BYTES`` at a time; null is empty.
 
     Yields the first row, the last plus one, and their texts. A longer text comes alone.
     """
-    column = column.fill_null("")
+    column = column.fill_null(pa.scalar("", column.type))
     kind = np.int64 if pa.types.is_large_string(column.type) else np.int32
     _, offsets, data = column.buffers()
     offsets = np.frombuffer(offsets, kind)[column.offset : column.offset + len(column) + 1].astype(np.int64)

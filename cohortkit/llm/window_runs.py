@@ -21,13 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.llm.storage import stage
-from cohortkit.llm.text_units import Sums, sliding_min, text_slices
+from cohortkit.llm.text_units import Sums, Texts, sliding_min, text_slices
 
 RUN_SCHEMA = "doc_id long, start int, size int, key long, content long"
 FOUND_SCHEMA = "key long, content long, at int, length int"
 
-#: A minimiser with more different runs than this has its windows compared one by one all over
-#: the cluster, so that no task has to hold them together.
+#: The runs of a minimiser with more different ones than this are split by longer minimisers, so
+#: that no task has to hold them together.
 MOST_RUNS_TOGETHER = 2_000
 _PLACE_BITS = np.uint64(32)
 
@@ -58,6 +58,15 @@ def runs_of(hashes: np.ndarray, firsts: np.ndarray, window: int, gram: int) -> t
     return text[begins], begins - firsts[text[begins]], sizes, grams[place[begins]].view(np.int64), sums.stretch(begins, sizes).view(np.int64)
 
 
+def units_of(texts: Texts, words: bool) -> tuple[np.ndarray, ...]:
+    """A hash of each word or byte, its first and last-plus-one byte, and each text's first unit."""
+    if words:
+        starts, ends, firsts = texts.words()
+        return texts.word_hashes(starts, ends), starts, ends, firsts
+    starts = np.arange(len(texts.data))
+    return texts.byte_hashes(), starts, starts + 1, texts.offsets
+
+
 def repeated_runs(docs: DataFrame, window: int, gram: int, words: bool) -> DataFrame:
     """Staged runs of ``docs(doc_id, text)`` whose minimiser occurs in more than one run.
 
@@ -67,11 +76,7 @@ def repeated_runs(docs: DataFrame, window: int, gram: int, words: bool) -> DataF
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, end, texts in text_slices(batch.column(1)):
-                if words:
-                    starts, ends, firsts = texts.words()
-                    hashes = texts.word_hashes(starts, ends)
-                else:
-                    hashes, firsts = texts.byte_hashes(), texts.offsets
+                hashes, _, _, firsts = units_of(texts, words)
                 text, start, size, key, content = runs_of(hashes, firsts, window, gram)
                 ids = batch.column(0).slice(row, end - row).take(pa.array(text))
                 yield pa.RecordBatch.from_arrays(
@@ -170,25 +175,58 @@ def _found(rows: list[tuple]) -> pa.RecordBatch:
     )
 
 
-def single_windows(packed: DataFrame, window: int, words: bool) -> DataFrame:
-    """``key, content, first_doc, times, at, digest``: one row for each window of the runs whose
-    minimiser has too many runs to hold together. Equal windows have equal 128-bit digests."""
-    names = ["key", "content", "first_doc", "times", "at", "digest"]
+def compare_runs(
+    packed: DataFrame, window: int, gram: int, words: bool, compare: Callable[[list[dict]], Iterator[tuple[int, int, int]]], repeats: str
+) -> DataFrame:
+    """``key, content, at, length`` of the stretches of ``packed`` runs that repeat in other runs.
 
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
-                out = []
-                for row in part.to_pylist():
-                    for at, text in enumerate(windows_of(row["packed"], window, words)):
-                        out.append((row["key"], row["content"], row["first_doc"], row["times"], at, md5(text).digest()))
-                columns = list(zip(*out, strict=True)) or [[]] * 6
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, pa.binary() if n == "digest" else pa.int64()) for c, n in zip(columns, names, strict=True)], names
-                )
+    Runs of a minimiser that has too many to hold together are split by minimisers of more units,
+    which fewer runs share, and their parts are compared likewise. A minimiser of a whole window
+    has only that window. ``repeats`` says when a part repeats as a whole: a condition on its run's
+    ``first_doc``, and on the ``earliest`` document and the number of runs (``total``) with it.
+    """
+    near = compare_in_buckets(packed, compare)
+    many = packed.where(F.col("n_contents") > MOST_RUNS_TOGETHER)
+    if gram == window or many.isEmpty():
+        return near
+    gram = (gram + window + 1) // 2
+    parts = stage(split_runs(many, window, gram, words), "parts-of-runs")
+    part = ["part_key", "part_content"]
+    different = parts.groupBy(*part).agg(F.min("first_doc").alias("earliest"), F.sum("times").alias("total"), F.min("packed").alias("packed"))
+    different = stage(different, "different-parts")
+    shared = stage(different.groupBy("part_key").agg(F.count("*").alias("n_contents")).where("n_contents > 1"), "shared-part-minimisers")
+    names = {"part_key": "key", "part_content": "content", "earliest": "first_doc", "total": "times"}
+    again = stage(different.join(shared, "part_key").withColumnsRenamed(names), "packed-parts")
+    found = compare_runs(again, window, gram, words, compare, repeats)
+    found = found.select(F.col("key").alias("part_key"), F.col("content").alias("part_content"), F.col("at").alias("inner"), "length")
+    placed = parts.drop("packed").join(different.drop("packed"), part)
+    whole = placed.where(repeats).select("key", "content", "at", F.col("size").alias("length"))
+    inside = placed.where(~F.expr(repeats)).join(found, part).select("key", "content", (F.col("at") + F.col("inner")).alias("at"), "length")
+    return near.unionByName(whole).unionByName(inside)
+
+
+def split_runs(packed: DataFrame, window: int, gram: int, words: bool) -> DataFrame:
+    """The parts of ``packed`` runs whose windows share a minimiser of ``gram`` units.
+
+    Each has its run's ``key, content, first_doc, times``, its first unit ``at`` and ``size`` there,
+    and a ``part_key``, ``part_content`` and ``packed`` of its own.
+    """
+    names = ["key", "content", "first_doc", "times"]
 
-    schema = "key long, content long, first_doc long, times long, at long, digest binary"
-    return packed.where(F.col("n_contents") > MOST_RUNS_TOGETHER).mapInArrow(spell, schema)
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, end, texts in text_slices(batch.column(len(names))):
+                hashes, starts, ends, firsts = units_of(texts, words)
+                run, at, size, key, _ = runs_of(hashes, firsts, window, gram)
+                data, begins = texts.data.tobytes(), firsts[run] + at
+                cut = [data[a:b] for a, b in zip(starts[begins].tolist(), ends[begins + size - 1].tolist(), strict=True)]
+                content = np.frombuffer(b"".join(md5(c).digest()[:8] for c in cut), np.int64)
+                runs = [batch.column(i).slice(row, end - row).take(pa.array(run)) for i in range(len(names))]
+                own = [pa.array(at, pa.int32()), pa.array(size, pa.int32()), pa.array(key), pa.array(content), pa.array(cut, pa.binary())]
+                yield pa.RecordBatch.from_arrays(runs + own, [*names, "at", "size", "part_key", "part_content", "packed"])
+
+    schema = "key long, content long, first_doc long, times long, at int, size int, part_key long, part_content long, packed binary"
+    return packed.select(*names, "packed").mapInArrow(split, schema)
 
 
 def windows_of(packed: bytes, window: int, words: bool) -> list[bytes]:

@@ -96,6 +96,18 @@ def test_repeated_passages_and_bytes(docs, monkeypatch, together):
         assert row.n_spans == sum(k - 1 not in gone for k in gone)
 
 
+def test_runs_around_a_frequent_passage_are_split_into_few_parts(spark):
+    rng = random.Random(8)
+    text = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    passage = text(60)
+    docs = spark.createDataFrame([(i, f"{text(45)} {passage} {text(45)}") for i in range(80)], "doc_id long, text string")
+    contents = window_runs.different_runs(window_runs.repeated_runs(docs, 50, 8, words=True))
+    parts = window_runs.split_runs(window_runs.cut_runs(docs, contents, words=True), 50, 29, words=True)
+    windows = contents.agg(F.sum(F.col("size") - 49)).first()[0]
+    found = parts.agg(F.count("*").alias("n"), F.sum(F.col("size") - 49).alias("windows")).first()
+    assert found.windows == windows and 3 * found.n < windows
+
+
 def test_maximal_repeats_name_all_places():
     found = list(maximal_repeats([b"xabcdefy", b"zabcdefw", b"qabcdev"], 4))
     assert (6, [(0, 1), (1, 1)]) in [(n, sorted(p)) for n, p in found]
