@@ -22,9 +22,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.llm.storage import read_corpus, stage
 
-#: Labelled documents that the classifier is fitted on, at most.
-FIT_ROWS = 20_000
-#: Words that it looks for.
+#: Words that the classifier looks for.
 FIT_WORDS = 400
 STEPS = 40
 
@@ -33,20 +31,19 @@ def text_words(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "[\\x20\\x09-\\x0D]+")
 
 
-def telling_words(docs: DataFrame, labelled: DataFrame, rows: int, words: int) -> tuple[dict[str, float], dict[str, dict[str, float]]]:
+def telling_words(docs: DataFrame, labelled: DataFrame, words: int) -> tuple[dict[str, float], dict[str, dict[str, float]]]:
     """Log prior of each domain, and for each telling word its log odds of domain and rest.
 
     Texts count as sets of words. The entry for the empty word holds for every word that is not
     listed, so a long text without a domain's telling words speaks against that domain.
-    Fitted on the ``rows`` labelled documents whose ids hash lowest. Words rank by how unevenly
-    the domains use them.
+    Fitted on all labelled documents. Words rank by how unevenly the domains use them.
     """
-    sample = stage(labelled.where("domain is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows), "fit-labels")
-    sizes = {r.domain: r.n for r in sample.groupBy("domain").agg(F.count("*").alias("n")).collect()}
+    known = stage(labelled.where("domain is not null"), "fit-labels")
+    sizes = {r.domain: r.n for r in known.groupBy("domain").agg(F.count("*").alias("n")).collect()}
     if not sizes:
         return {}, {}
     total = sum(sizes.values())
-    used = docs.join(sample, "doc_id").select("domain", F.explode(F.array_distinct(text_words(F.col("text")))).alias("word")).where("word != ''")
+    used = docs.join(known, "doc_id").select("domain", F.explode(F.array_distinct(text_words(F.col("text")))).alias("word")).where("word != ''")
     counts = stage(used.groupBy("word").agg(*(F.count_if(F.col("domain") == d).alias(f"n{i}") for i, d in enumerate(sizes))), "word-counts")
     uses = sum(F.col(f"n{i}") for i in range(len(sizes)))
     # A word tells much if its uses are far from each domain's share of documents.
@@ -62,9 +59,9 @@ def telling_words(docs: DataFrame, labelled: DataFrame, rows: int, words: int) -
     return {d: math.log(n / total) for d, n in sizes.items()}, odds
 
 
-def domain_posteriors(docs: DataFrame, labelled: DataFrame, rows: int = FIT_ROWS, words: int = FIT_WORDS) -> tuple[DataFrame, list[str]]:
+def domain_posteriors(docs: DataFrame, labelled: DataFrame, words: int = FIT_WORDS) -> tuple[DataFrame, list[str]]:
     """``doc_id, n_tokens, posteriors`` for every document, and the domains' order in the array."""
-    priors, odds = telling_words(docs, labelled, rows, words)
+    priors, odds = telling_words(docs, labelled, words)
     domains = sorted(priors)
     counted = docs.select("doc_id", F.filter(text_words(F.col("text")), lambda w: w != "").alias("words"))
     found = F.array_distinct(F.filter("words", lambda w: w.isin(list(odds) or [""])))
@@ -136,7 +133,7 @@ def report_misses(domains: list[str], weights: dict[str, float], target: np.ndar
         warnings.warn(f"The mix misses its targets; {', '.join(missed)}", stacklevel=3)
 
 
-def mix_domains(docs: DataFrame, labelled: DataFrame, weights: dict[str, float], rows: int = FIT_ROWS) -> DataFrame:
+def mix_domains(docs: DataFrame, labelled: DataFrame, weights: dict[str, float]) -> DataFrame:
     """``doc_id, n_tokens, posteriors, rate, copies`` for every row of ``docs(doc_id, text)``.
 
     ``labelled`` has ``doc_id, domain``; ``weights`` gives each domain's share of all tokens, and
@@ -146,7 +143,7 @@ def mix_domains(docs: DataFrame, labelled: DataFrame, weights: dict[str, float],
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     labelled = labelled.select(F.col("doc_id").cast("long"), "domain").dropDuplicates(["doc_id"])
-    members, domains = domain_posteriors(docs, labelled, rows)
+    members, domains = domain_posteriors(docs, labelled)
     members = stage(members, "posteriors")
     rate = F.lit(1.0)
     if domains:

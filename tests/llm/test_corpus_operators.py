@@ -19,7 +19,7 @@ from cohortkit.llm.near_duplicates import least_difference, near_duplicate_group
 from cohortkit.llm.packing import pack_documents
 from cohortkit.llm.passage_dedup import remove_repeated_passages
 from cohortkit.llm.repeat_bytes import maximal_repeats, remove_repeated_bytes
-from cohortkit.llm.soft_mixing import mix_domains
+from cohortkit.llm.soft_mixing import domain_posteriors, mix_domains
 from cohortkit.llm.token_ids import tokenizer_file
 
 
@@ -236,6 +236,16 @@ def test_long_texts_without_telling_words_keep_their_rate(spark):
     assert {r.rate for r in unlabelled} == {1.0}
 
 
+def test_domains_are_learnt_from_every_label(spark):
+    # Made up for the test: five rude texts among many ordinary ones.
+    rude = {4_000 * i for i in range(1, 6)}
+    docs = spark.createDataFrame([(i, "nasty" if i in rude else f"fine {i}") for i in range(24_000)], "doc_id long, text string")
+    labels = docs.select("doc_id", F.when(F.col("text") == "nasty", "rude").otherwise("fine").alias("domain"))
+    posteriors, domains = domain_posteriors(docs, labels)
+    likely = posteriors.where(F.col("posteriors")[domains.index("rude")] > 0.5)
+    assert {r.doc_id for r in likely.collect()} == rude
+
+
 @pytest.mark.parametrize("scarce", ["a", "z"])
 def test_scarce_domains_are_repeated_to_meet_their_share(spark, scarce):
     rng = random.Random(6)
